@@ -101,23 +101,28 @@ def publish_snapshot(
     trigger: dict | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Keep the whole result of an aggregating stream as a table queryable by SQL.
-
-    Complete mode re-emits every group on each trigger; each micro-batch
-    overwrites the Parquet table ``table`` stored at ``path`` (a shared folder),
-    so readers on any session see the latest snapshot with ``SELECT ... FROM
-    table``. Replaying a batch after a failure writes the same snapshot again.
+    """Keep the whole result of an aggregating stream queryable by SQL as ``table``.
+
+    Complete mode re-emits every group on each trigger. Each micro-batch writes
+    its snapshot to its own folder ``<path>/batch=<id>`` (a shared folder), then
+    points the persistent view ``table`` at it. A reader in any session resolves
+    the view when it runs, so it always sees one whole snapshot, never a
+    half-written one or a stale file listing. Replaying a batch after a failure
+    rewrites the same folder with the same rows.
     """
     require({"table": table, "path": path, "checkpoint": checkpoint}, ["table", "path", "checkpoint"], "snapshot sink")
+    base = path.rstrip("/")
 
-    def overwrite(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(table)
+    def publish(batch: DataFrame, epoch_id: int) -> None:
+        target = f"{base}/batch={epoch_id}"
+        batch.write.mode("overwrite").parquet(target)
+        batch.sparkSession.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT * FROM parquet.`{target}`")
 
     w = (
         df.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .queryName(query_name or table)
-        .foreachBatch(overwrite)
+        .foreachBatch(publish)
     )
     return _trigger(w, trigger).start()
 
