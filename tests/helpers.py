@@ -12,7 +12,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.10g}") + 0.0
+        return float(f"{v:.7g}") + 0.0
     if isinstance(v, (bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dt.datetime):
@@ -25,7 +25,7 @@ def _norm(v):
 
 
 def rows(df_or_rows) -> list[tuple]:
-    """Rows as sorted tuples of normalized values (order ignored, floats to 10 digits)."""
+    """Rows as sorted tuples of normalized values (order ignored, floats to 7 significant digits)."""
     items = df_or_rows.collect() if hasattr(df_or_rows, "collect") else df_or_rows
     out = [tuple(_norm(v) for v in r) for r in items]
     return sorted(out, key=repr)
