@@ -56,19 +56,81 @@ STRICT_JSON_OPTIONS = {
     "allowNumericLeadingZeros": "false",
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
+    "allowNonNumericNumbers": "false",
 }
 
+# What ``schema_of_variant`` reports for a JSON string and for a JSON null.
+_STRING_KINDS = ("STRING", "VOID")
+
+
+def _field_path(name: str) -> str:
+    return "$['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
+
+
+def _has_text(dt: T.DataType) -> bool:
+    """Whether a string field sits anywhere in ``dt``."""
+    if isinstance(dt, T.StringType):
+        return True
+    if isinstance(dt, T.StructType):
+        return any(_has_text(f.dataType) for f in dt.fields)
+    if isinstance(dt, T.ArrayType):
+        return _has_text(dt.elementType)
+    return False
+
+
+def _shape_ok(v: Column, dt: T.DataType) -> Column | None:
+    """True when variant ``v`` holds JSON of the kind ``dt`` declares, or null/absent.
+
+    Only what Spark's JSON reader lets through is checked here: it turns any
+    token into text for a string field and keeps null elements of an array of
+    structs. Numbers and booleans are already checked by the reader itself.
+    Returns None when nothing below ``dt`` needs checking.
+    """
+    kind = F.schema_of_variant(v)
+    if isinstance(dt, T.StringType):
+        return v.isNull() | kind.isin(*_STRING_KINDS)
+    if isinstance(dt, T.StructType):
+        checks = [c for f in dt.fields if (c := _shape_ok(F.variant_get(v, _field_path(f.name), "variant"), f.dataType)) is not None]
+        if not checks:
+            return None
+        ok = checks[0]
+        for c in checks[1:]:
+            ok = ok & c
+        return v.isNull() | (kind == "VOID") | ok
+    if isinstance(dt, T.ArrayType):
+        elem = dt.elementType
+        if not (isinstance(elem, T.StructType) or _has_text(elem)):
+            return None
+        items = F.try_variant_get(v, "$", "array<variant>")
+
+        def item_ok(e: Column) -> Column:
+            inner = _shape_ok(e, elem)
+            inner = F.lit(True) if inner is None else inner
+            if isinstance(elem, T.StructType):
+                # An element of an array of objects must itself be an object.
+                return F.schema_of_variant(e).startswith("OBJECT") & inner
+            return inner
+
+        return v.isNull() | (kind == "VOID") | F.coalesce(F.forall(items, item_ok), F.lit(True))
+    return None
+
 
 def parse_json_strict(text: Column | str, schema: T.StructType) -> Column:
     """Parse ``text`` with ``schema``; null unless the whole record matches the schema.
 
-    A record fails when it is not one JSON object, is broken, or holds a value of
-    the wrong type (a quoted ``"true"`` for a boolean, a number for an array, a
-    quoted number for a double). Unknown fields are ignored and absent fields are
-    null, as usual.
+    A record fails when it is not one JSON object, is broken, has text after the
+    object, holds NaN or Infinity, or holds a value of the wrong type (a quoted
+    ``"true"`` for a boolean, a number for an array, a quoted number for a
+    double, a number or object for a string, a null element in an array of
+    objects). Unknown fields are ignored and absent fields are null, as usual.
     """
     c = F.col(text) if isinstance(text, str) else text
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
     parsed = F.from_json(c, with_corrupt, STRICT_JSON_OPTIONS)
-    ok = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull()
+    ok = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull() & c.rlike(r"\}\s*$")
+    shape = _shape_ok(F.try_parse_json(c), schema)
+    if shape is not None:
+        # Only evaluated for records the reader accepted; a text the variant parser
+        # refuses (such as one with a repeated key) is left to the reader.
+        ok = F.when(ok, shape)
     return F.when(ok, F.struct(*[parsed.getField(f.name).alias(f.name) for f in schema.fields]))

@@ -1,6 +1,9 @@
+import json
+import os
+
 from pyspark.sql import functions as F
 
-from tallyspark.functions.jsonschema import INTEREST_SCHEMA
+from tallyspark.functions.jsonschema import INTEREST_SCHEMA, parse_json_strict
 from tallyspark.operators import nested
 from tests.helpers import rows
 
@@ -23,6 +26,13 @@ BAD = [
     "",
     "{'id':'g'}",
     '{"id":"h",}',
+    '{"id":5,"InterestInfos":[]}',
+    '{"id":"i","InterestInfos":[{"interest":7}]}',
+    '{"id":"j","InterestInfos":[{"interest":{"a":"b"}}]}',
+    '{"id":"k","InterestInfos":[null]}',
+    '{"id":"l","InterestInfos":[{"time":[190428]}]}',
+    '{"id":"m","InterestInfos":[],"n":NaN}',
+    '{"id":"n"} trailing',
     None,
 ]
 
@@ -86,3 +96,40 @@ def test_parse_json_keeps_every_row(spark):
     out = nested.parse_json(_lines(spark, RECORDS + BAD), INTEREST_SCHEMA)
     assert out.count() == len(RECORDS) + len(BAD)
     assert out.where("parsed.id = 'u1'").first().parsed.InterestInfos[0].interest == "spark"
+
+
+def _strict_valid(line):
+    """Brute-force validity of one interest line, written from the record rules."""
+
+    def no_constants(name):
+        raise ValueError(name)
+
+    try:
+        rec = json.loads(line, parse_constant=no_constants)
+    except (TypeError, ValueError):
+        return False
+    if not isinstance(rec, dict) or not isinstance(rec.get("id", ""), (str, type(None))):
+        return False
+    elems = rec.get("InterestInfos")
+    if elems is None:
+        return True
+    if not isinstance(elems, list):
+        return False
+    for e in elems:
+        if not isinstance(e, dict):
+            return False
+        times = e.get("time")
+        if not isinstance(e.get("interest"), (str, type(None))) or not isinstance(e.get("isActive"), (bool, type(None))):
+            return False
+        if times is not None and (not isinstance(times, list) or any(not isinstance(t, (str, type(None))) for t in times)):
+            return False
+    return True
+
+
+def test_validity_matches_brute_force_on_tables(spark, data_root):
+    for folder in ("odd", "sf0.01"):
+        lines = spark.read.parquet(os.path.join(data_root, folder, "interest_json.parquet")).select("value")
+        lines = lines.unionByName(_lines(spark, RECORDS + EDGE + BAD))
+        got = lines.select("value", parse_json_strict("value", INTEREST_SCHEMA).isNotNull().alias("ok")).collect()
+        wrong = [r.value for r in got if r.ok != _strict_valid(r.value)]
+        assert wrong == [], folder
