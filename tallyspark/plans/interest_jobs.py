@@ -63,3 +63,80 @@ def interest_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the interest lines into a typed nested table in a fresh shared folder."""
     root = scratch_path(spark, "interest_ingest")
     return ingest_interests(spark, _lines(spark, data_dir), f"{root}/interests", f"{root}/rejected")
+
+
+# DuckDB statements of what the interest jobs return, used by the tests as oracles.
+# A line is valid when it is one JSON object whose id is a string, whose
+# InterestInfos is an array of objects, and whose element fields have their
+# declared types; every one of these may be absent or null.
+_KIND = "coalesce(json_type({j}, '{p}'), 'NULL')"
+_VALID_ELEMENT = (
+    "json_type(e) = 'OBJECT'"
+    f" AND {_KIND.format(j='e', p='$.interest')} IN ('VARCHAR', 'NULL')"
+    f" AND {_KIND.format(j='e', p='$.isActive')} IN ('BOOLEAN', 'NULL')"
+    f" AND ({_KIND.format(j='e', p='$.time')} = 'NULL' OR (json_type(e, '$.time') = 'ARRAY'"
+    " AND coalesce(list_bool_and(list_transform(json_extract(e, '$.time[*]'), lambda t: json_type(t) IN ('VARCHAR', 'NULL'))), true)))"
+)
+_VALID_RECORDS = f"""
+valid AS (
+    SELECT value::JSON AS j FROM interest_json
+    WHERE CASE WHEN json_valid(value)
+        -- DuckDB's reader forgives a comma before a closing bracket; strict JSON does not.
+        AND NOT regexp_matches(regexp_replace(value, '"(\\\\.|[^"\\\\])*"', 's', 'g'), ',\\s*[}}\\]]') THEN
+        json_type(value) = 'OBJECT'
+        AND {_KIND.format(j='value', p='$.id')} IN ('VARCHAR', 'NULL')
+        AND ({_KIND.format(j='value', p='$.InterestInfos')} = 'NULL' OR (json_type(value, '$.InterestInfos') = 'ARRAY'
+             AND coalesce(list_bool_and(list_transform(json_extract(value, '$.InterestInfos[*]'), lambda e: {_VALID_ELEMENT})), true)))
+    ELSE false END
+),
+records AS (
+    SELECT json_extract_string(j, '$.id') AS id,
+           CASE WHEN json_type(j, '$.InterestInfos') = 'ARRAY' THEN json_extract(j, '$.InterestInfos[*]') END AS arr
+    FROM valid
+),
+elements AS (
+    SELECT id, pos, json_extract_string(e, '$.interest') AS interest,
+           CASE WHEN json_type(e, '$.time') = 'ARRAY' THEN json_extract_string(e, '$.time[*]') END AS time,
+           CASE WHEN json_type(e, '$.isActive') = 'BOOLEAN' THEN json_extract_string(e, '$.isActive') = 'true' END AS isActive
+    FROM (SELECT id, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS pos, unnest(arr) AS e FROM records)
+)
+"""
+
+FLAT_INTERESTS_SQL = f"""
+WITH {_VALID_RECORDS}
+SELECT id, pos, interest, time, isActive FROM elements
+"""
+
+ACTIVE_LISTS_SQL = f"""
+WITH {_VALID_RECORDS}
+SELECT id, CASE WHEN arr IS NOT NULL THEN array_to_string(list_transform(
+           list_filter(arr, lambda e: json_type(e, '$.isActive') = 'BOOLEAN' AND json_extract_string(e, '$.isActive') = 'true'),
+           lambda e: coalesce(json_extract_string(e, '$.interest'), 'null')), ',') END AS interest
+FROM records
+"""
+
+ACTIVE_SETS_SQL = f"""
+WITH {_VALID_RECORDS}
+SELECT id, coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '') AS interest
+FROM (SELECT id, CASE WHEN isActive THEN interest ELSE '' END AS item FROM elements)
+GROUP BY id
+"""
+
+POPULARITY_SQL = f"""
+WITH {_VALID_RECORDS}
+SELECT interest, count(*) AS elements, count(DISTINCT CASE WHEN isActive THEN id END) AS active_ids
+FROM elements WHERE interest IS NOT NULL
+GROUP BY interest
+"""
+
+ACTIVITY_IN_RANGE_SQL = f"""
+WITH {_VALID_RECORDS}
+SELECT id, pos, interest, isActive, n_times
+FROM (
+    SELECT id, pos, interest, isActive, CAST(coalesce(len(list_filter(time, lambda t:
+        regexp_full_match(t, '[0-9]{{6}}') AND try_strptime('20' || t, '%Y%m%d') IS NOT NULL
+        AND t >= '{RANGE_START}' AND t <= '{RANGE_END}')), 0) AS INTEGER) AS n_times
+    FROM elements
+)
+WHERE n_times > 0
+"""
