@@ -11,6 +11,7 @@ from tallyspark.sources.files import read_table
 
 HOUR_START = "25030912"
 HOUR_END = "25030913"
+SESSION_GAP_MINUTES = 5
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +63,11 @@ def kafka_record_shaping(spark: SparkSession, data_dir: str) -> DataFrame:
     return shape_records(_readings(spark, data_dir), "Device")
 
 
+
+def session_activity_per_device(spark: SparkSession, data_dir: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Per device, runs of readings with no gap longer than ``gap_minutes``: start, end and count."""
+    return readings.device_sessions(_readings(spark, data_dir), gap_minutes)
+
 # DuckDB statements of the reading jobs, used by the tests as oracles.
 _EVENT_TIME = "make_timestamp(Creation_Time // 1000)"
 
@@ -86,3 +92,21 @@ SELECT gt, count(*) AS n FROM activity_readings
 WHERE date_trunc('hour', {_EVENT_TIME}) BETWEEN TIMESTAMP '2025-03-09 12:00:00' AND TIMESTAMP '2025-03-09 13:00:00'
 GROUP BY gt
 """
+
+DEVICE_SESSIONS_SQL = f"""
+WITH times AS (
+    SELECT Device, (Creation_Time - ((Creation_Time % 1000) + 1000) % 1000) // 1000 AS us
+    FROM (SELECT DISTINCT Device, "Index", Creation_Time FROM activity_readings)
+),
+marked AS (
+    SELECT Device, us, CASE WHEN us - lag(us) OVER (PARTITION BY Device ORDER BY us) <= {SESSION_GAP_MINUTES * 60_000_000}
+                       THEN 0 ELSE 1 END AS new_session
+    FROM times
+),
+numbered AS (
+    SELECT Device, us, sum(new_session) OVER (PARTITION BY Device ORDER BY us ROWS UNBOUNDED PRECEDING) AS session
+    FROM marked
+)
+SELECT Device, make_timestamp(min(us)) AS session_start, make_timestamp(max(us)) AS session_end, count(*) AS n
+FROM numbered GROUP BY Device, session
+"""
