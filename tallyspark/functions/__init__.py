@@ -15,7 +15,7 @@ from tallyspark.functions.jsonschema import (
     INTEREST_ELEMENT,
     READING_SCHEMA,
     READING_COLUMNS,
-    parse_json_strict,
+    with_strict_json,
 )
 
 __all__ = [
@@ -33,5 +33,5 @@ __all__ = [
     "INTEREST_ELEMENT",
     "READING_SCHEMA",
     "READING_COLUMNS",
-    "parse_json_strict",
+    "with_strict_json",
 ]

@@ -1,13 +1,13 @@
 """Declared schemas of the nested JSON records and a strict JSON parse.
 
 Spark's JSON reader is lenient by default: it accepts single quotes and
-keeps a half-parsed struct for a record that fails. ``parse_json_strict``
+keeps a half-parsed struct for a record that fails. ``with_strict_json``
 turns both off, so a record is either fully typed or rejected whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,8 +59,6 @@ STRICT_JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
-# What ``schema_of_variant`` reports for a JSON string and for a JSON null.
-_STRING_KINDS = ("STRING", "VOID")
 
 
 def _field_path(name: str) -> str:
@@ -83,12 +81,13 @@ def _shape_ok(v: Column, dt: T.DataType) -> Column | None:
 
     Only what Spark's JSON reader lets through is checked here: it turns any
     token into text for a string field and keeps null elements of an array of
-    structs. Numbers and booleans are already checked by the reader itself.
-    Returns None when nothing below ``dt`` needs checking.
+    structs. Numbers, booleans and the object/array shape are already checked
+    by the reader itself, so composite values are only walked into, never typed
+    whole. Returns None when nothing below ``dt`` needs checking.
     """
-    kind = F.schema_of_variant(v)
     if isinstance(dt, T.StringType):
-        return v.isNull() | kind.isin(*_STRING_KINDS)
+        # A JSON null reports as VOID and an absent field gives SQL null: both pass.
+        return F.coalesce(F.schema_of_variant(v).isin("STRING", "VOID"), F.lit(True))
     if isinstance(dt, T.StructType):
         checks = [c for f in dt.fields if (c := _shape_ok(F.variant_get(v, _field_path(f.name), "variant"), f.dataType)) is not None]
         if not checks:
@@ -96,7 +95,7 @@ def _shape_ok(v: Column, dt: T.DataType) -> Column | None:
         ok = checks[0]
         for c in checks[1:]:
             ok = ok & c
-        return v.isNull() | (kind == "VOID") | ok
+        return ok
     if isinstance(dt, T.ArrayType):
         elem = dt.elementType
         if not (isinstance(elem, T.StructType) or _has_text(elem)):
@@ -107,30 +106,35 @@ def _shape_ok(v: Column, dt: T.DataType) -> Column | None:
             inner = _shape_ok(e, elem)
             inner = F.lit(True) if inner is None else inner
             if isinstance(elem, T.StructType):
-                # An element of an array of objects must itself be an object.
-                return F.schema_of_variant(e).startswith("OBJECT") & inner
+                # An element of an array of objects must itself be an object, not null.
+                return ~F.is_variant_null(e) & inner
             return inner
 
-        return v.isNull() | (kind == "VOID") | F.coalesce(F.forall(items, item_ok), F.lit(True))
+        return F.coalesce(F.forall(items, item_ok), F.lit(True))
     return None
 
 
-def parse_json_strict(text: Column | str, schema: T.StructType) -> Column:
-    """Parse ``text`` with ``schema``; null unless the whole record matches the schema.
+def with_strict_json(df: DataFrame, text: Column | str, schema: T.StructType, out_col: str) -> DataFrame:
+    """``df`` plus ``out_col``: ``text`` parsed with ``schema``, null unless the whole record matches.
 
     A record fails when it is not one JSON object, is broken, has text after the
     object, holds NaN or Infinity, or holds a value of the wrong type (a quoted
     ``"true"`` for a boolean, a number for an array, a quoted number for a
     double, a number or object for a string, a null element in an array of
     objects). Unknown fields are ignored and absent fields are null, as usual.
+
+    The reader's result and the variant used for type checks are each computed
+    once in their own projection; written as one expression, every check would
+    parse the text again.
     """
     c = F.col(text) if isinstance(text, str) else text
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
-    parsed = F.from_json(c, with_corrupt, STRICT_JSON_OPTIONS)
+    staged = df.withColumn("__json", F.from_json(c, with_corrupt, STRICT_JSON_OPTIONS))
+    parsed = F.col("__json")
     ok = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull() & c.rlike(r"\}\s*$")
-    shape = _shape_ok(F.try_parse_json(c), schema)
+    shape = _shape_ok(F.col("__variant"), schema)
     if shape is not None:
-        # Only evaluated for records the reader accepted; a text the variant parser
-        # refuses (such as one with a repeated key) is left to the reader.
-        ok = F.when(ok, shape)
-    return F.when(ok, F.struct(*[parsed.getField(f.name).alias(f.name) for f in schema.fields]))
+        staged = staged.withColumn("__variant", F.try_parse_json(c))
+        ok = ok & shape
+    record = F.when(ok, F.struct(*[parsed.getField(f.name).alias(f.name) for f in schema.fields]))
+    return staged.withColumn(out_col, record).drop("__json", "__variant")

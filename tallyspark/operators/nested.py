@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.functions.jsonschema import INTEREST_SCHEMA, parse_json_strict
+from tallyspark.functions.jsonschema import INTEREST_SCHEMA, with_strict_json
 from tallyspark.functions.timefmt import check_day_bound
 
 
@@ -27,13 +27,13 @@ def parse_json(df: DataFrame, schema: T.StructType = INTEREST_SCHEMA, text_col:
 
 def parse_json_valid(df: DataFrame, schema: T.StructType = INTEREST_SCHEMA, text_col: str = "value") -> DataFrame:
     """Only the lines that parse whole into ``schema``, as typed top-level columns."""
-    parsed = df.select(parse_json_strict(text_col, schema).alias("_r"))
+    parsed = with_strict_json(df.select(text_col), text_col, schema, "_r")
     return parsed.where(F.col("_r").isNotNull()).select("_r.*")
 
 
 def split_valid(df: DataFrame, schema: T.StructType = INTEREST_SCHEMA, text_col: str = "value") -> tuple[DataFrame, DataFrame]:
     """(typed valid records, rejected raw lines) from one parse of the text column."""
-    parsed = df.select(F.col(text_col), parse_json_strict(text_col, schema).alias("_r"))
+    parsed = with_strict_json(df.select(text_col), text_col, schema, "_r")
     good = parsed.where(F.col("_r").isNotNull()).select("_r.*")
     bad = parsed.where(F.col("_r").isNull()).select(F.col(text_col))
     return good, bad

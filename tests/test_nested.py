@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tallyspark.functions.jsonschema import INTEREST_SCHEMA, parse_json_strict
+from tallyspark.functions.jsonschema import INTEREST_SCHEMA, with_strict_json
 from tallyspark.operators import nested
 from tests.helpers import rows
 
@@ -130,6 +130,6 @@ def test_validity_matches_brute_force_on_tables(spark, data_root):
     for folder in ("odd", "sf0.01"):
         lines = spark.read.parquet(os.path.join(data_root, folder, "interest_json.parquet")).select("value")
         lines = lines.unionByName(_lines(spark, RECORDS + EDGE + BAD))
-        got = lines.select("value", parse_json_strict("value", INTEREST_SCHEMA).isNotNull().alias("ok")).collect()
+        got = with_strict_json(lines, "value", INTEREST_SCHEMA, "_r").select("value", F.col("_r").isNotNull().alias("ok")).collect()
         wrong = [r.value for r in got if r.ok != _strict_valid(r.value)]
         assert wrong == [], folder
