@@ -31,14 +31,24 @@ def parse_json_valid(df: DataFrame, schema: T.StructType = INTEREST_SCHEMA, text
     return parsed.where(F.col("_r").isNotNull()).select("_r.*")
 
 
-def split_valid(df: DataFrame, schema: T.StructType = INTEREST_SCHEMA, text_col: str = "value") -> tuple[DataFrame, DataFrame]:
-    """(typed valid records, rejected raw lines) from one parse of the text column."""
-    parsed = with_strict_json(df.select(text_col), text_col, schema, "_r")
+def parse_lines(df: DataFrame, schema: T.StructType = INTEREST_SCHEMA, text_col: str = "value") -> DataFrame:
+    """The text column and ``_r``, its record under ``schema`` (null when the line is invalid)."""
+    return with_strict_json(df.select(text_col), text_col, schema, "_r")
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(typed valid records, rejected raw lines) of the output of :func:`parse_lines`."""
+    text_col = [c for c in parsed.columns if c != "_r"][0]
     good = parsed.where(F.col("_r").isNotNull()).select("_r.*")
     bad = parsed.where(F.col("_r").isNull()).select(F.col(text_col))
     return good, bad
 
 
+def split_valid(df: DataFrame, schema: T.StructType = INTEREST_SCHEMA, text_col: str = "value") -> tuple[DataFrame, DataFrame]:
+    """(typed valid records, rejected raw lines) from one parse of the text column."""
+    return split_parsed(parse_lines(df, schema, text_col))
+
+
 def flatten_nested(records: DataFrame, array_col: str = "InterestInfos", id_col: str = "id") -> DataFrame:
     """One row per array element: id, 0-based ``pos`` and the element's fields.
 

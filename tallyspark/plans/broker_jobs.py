@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import records
@@ -12,12 +13,17 @@ from tallyspark.sources.files import read_table
 def ingest_broker_records(spark: SparkSession, raw: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Write valid readings to a typed table and invalid records to a quarantine table.
 
-    Returns the quarantine as written. Both outputs come from one parse of the
-    raw records.
+    Returns the quarantine as written. The parsed records are kept (memory, then
+    local disk) between the two writes, so each raw record is read and parsed
+    once; a lost executor's share is parsed again from the raw input.
     """
-    good, bad = records.split_broker_records(raw)
-    good.write.mode("overwrite").parquet(table_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    parsed = records.parse_broker_records(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = records.split_parsed_records(parsed)
+        good.write.mode("overwrite").parquet(table_path)
+        bad.write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(quarantine_path)
 
 

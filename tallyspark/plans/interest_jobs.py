@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.functions.jsonschema import INTEREST_SCHEMA
@@ -52,10 +53,18 @@ def interest_activity_in_range(spark: SparkSession, data_dir: str, start: str =
 
 
 def ingest_interests(spark: SparkSession, lines: DataFrame, table_path: str, rejects_path: str) -> DataFrame:
-    """Write valid lines as a typed nested table and rejected lines aside; return the typed table."""
-    good, bad = nested.split_valid(lines, INTEREST_SCHEMA)
-    good.write.mode("overwrite").parquet(table_path)
-    bad.write.mode("overwrite").parquet(rejects_path)
+    """Write valid lines as a typed nested table and rejected lines aside; return the typed table.
+
+    The parsed lines are kept (memory, then local disk) between the two writes,
+    so each line is parsed once.
+    """
+    parsed = nested.parse_lines(lines, INTEREST_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = nested.split_parsed(parsed)
+        good.write.mode("overwrite").parquet(table_path)
+        bad.write.mode("overwrite").parquet(rejects_path)
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(table_path)
 
 
