@@ -45,3 +45,35 @@ FROM topic_records WHERE key IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) = 1
     AND value IS NOT NULL
 """
+
+# A record holds a valid reading when its value is UTF-8 text of one JSON object
+# whose fields, each possibly absent or null, have the reading types: integers
+# for the times and the index, numbers for x, y, z, strings for the names.
+_KIND = "coalesce(json_type(t, '$.{f}'), 'NULL')"
+_READING_TYPES = " AND ".join(
+    # DuckDB types a non-negative integer as UBIGINT; it must still fit a signed 64-bit integer.
+    [
+        f"({_KIND.format(f=f)} IN ('BIGINT', 'NULL') OR ({_KIND.format(f=f)} = 'UBIGINT'"
+        f" AND TRY_CAST(json_extract(t, '$.{f}') AS BIGINT) IS NOT NULL))"
+        for f in ("Arrival_Time", "Creation_Time", "Index")
+    ]
+    + [f"{_KIND.format(f=f)} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')" for f in ("x", "y", "z")]
+    + [f"{_KIND.format(f=f)} IN ('VARCHAR', 'NULL')" for f in ("Device", "Model", "User", "gt")]
+)
+PARSED_RECORDS_CTE = f"""
+decoded AS (
+    SELECT topic, "partition", "offset", "timestamp", value, TRY(decode(value)) AS t FROM topic_records
+),
+parsed AS (
+    SELECT *, coalesce(CASE WHEN json_valid(t)
+        -- DuckDB's reader forgives a comma before a closing bracket; strict JSON does not.
+        AND NOT regexp_matches(regexp_replace(t, '"(\\\\.|[^"\\\\])*"', 's', 'g'), ',\\s*[}}\\]]')
+        THEN json_type(t) = 'OBJECT' AND {_READING_TYPES} END, false) AS is_valid
+    FROM decoded
+)
+"""
+
+QUARANTINE_SQL = f"""
+WITH {PARSED_RECORDS_CTE}
+SELECT topic, "partition", "offset", value FROM parsed WHERE NOT is_valid
+"""
