@@ -1,10 +1,12 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.functions.jsonschema import INTEREST_SCHEMA, with_strict_json
 from tallyspark.operators import nested
+from tallyspark.plans import reading_jobs
 from tests.helpers import rows
 
 # Made-up interest records, including malformed lines.
@@ -133,3 +135,14 @@ def test_validity_matches_brute_force_on_tables(spark, data_root):
         got = with_strict_json(lines, "value", INTEREST_SCHEMA, "_r").select("value", F.col("_r").isNotNull().alias("ok")).collect()
         wrong = [r.value for r in got if r.ok != _strict_valid(r.value)]
         assert wrong == [], folder
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reading_json_decodes_to_the_same_rows(spark, data_root, folder):
+    table = spark.read.parquet(os.path.join(data_root, folder, "activity_readings.parquet"))
+    for encoded in (reading_jobs.rows_to_json(spark, os.path.join(data_root, folder)), reading_jobs.kafka_record_shaping(spark, os.path.join(data_root, folder))):
+        decoded = encoded.select(F.from_json("value", table.schema).alias("r")).select("r.*")
+        assert decoded.exceptAll(table).count() == 0 and table.exceptAll(decoded).count() == 0
+        assert encoded.where(F.col("value").contains(":null")).count() == 0
+    keys = reading_jobs.kafka_record_shaping(spark, os.path.join(data_root, folder)).select(F.decode("key", "UTF-8").alias("k"))
+    assert keys.exceptAll(table.select(F.col("Device").alias("k"))).count() == 0
