@@ -102,3 +102,18 @@ def test_broker_stream_to_table_drops_redeliveries(spark, tmp):
     assert [r.offset for r in jobs.read_batched_table(spark, f"{tmp}/q").collect()] == [2]
     shaped = jobs.sensor_records_to_topic(spark.read.parquet(f"{tmp}/broker")).collect()
     assert len(shaped) == 2 and json.loads(shaped[0].value) == {"Device": "d", "gt": "sit", "Creation_Time": 1741521600000001999}
+
+
+def test_watermark_drops_late_rows_and_emits_closed_windows_once(spark, tmp):
+    src = f"{tmp}/in"
+    # One file per trigger. The first file moves the watermark to 130 - 60 = 70
+    # minutes; rows are judged late against the watermark the previous trigger
+    # closed with, so the reading at minute 20 in the third file is dropped.
+    _write(src, "f0.json", [("walk", 0), ("walk", 5), ("walk", 130)])
+    _write(src, "f1.json", [("walk", 75), ("walk", 131)])
+    _write(src, "f2.json", [("walk", 20), ("walk", 200)])
+    q = jobs.watermarked_window_count_stream(spark, src, READING_SCHEMA, f"{tmp}/out", f"{tmp}/ck", delay="1 hour", trigger=ONCE)
+    _run(q)
+    t = lambda m: (DAY + dt.timedelta(minutes=m)).replace(tzinfo=None)
+    got = rows(spark.read.parquet(f"{tmp}/out"))
+    assert got == sorted([(t(0), t(10), 2), (t(70), t(80), 1), (t(130), t(140), 2)], key=repr)
