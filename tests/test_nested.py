@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.jsonschema import INTEREST_SCHEMA, with_strict_json
 from tallyspark.operators import nested
-from tallyspark.plans import reading_jobs
+from tallyspark.plans import interest_jobs, reading_jobs
 from tests.helpers import rows
 
 # Made-up interest records, including malformed lines.
@@ -146,3 +146,33 @@ def test_reading_json_decodes_to_the_same_rows(spark, data_root, folder):
         assert encoded.where(F.col("value").contains(":null")).count() == 0
     keys = reading_jobs.kafka_record_shaping(spark, os.path.join(data_root, folder)).select(F.decode("key", "UTF-8").alias("k"))
     assert keys.exceptAll(table.select(F.col("Device").alias("k"))).count() == 0
+
+
+def _as_record(line):
+    """The typed record of a valid line, by Python's JSON reader: (id, [(interest, time, isActive)])."""
+    rec = json.loads(line)
+    elems = rec.get("InterestInfos")
+    if elems is not None:
+        elems = [(e.get("interest"), e.get("time"), e.get("isActive")) for e in elems]
+    return rec.get("id"), elems
+
+
+def _spark_record(r):
+    elems = r.InterestInfos
+    if elems is not None:
+        elems = [(e.interest, e.time, e.isActive) for e in elems]
+    return r.id, elems
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_and_keep_all_hold_exactly_the_valid_records(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    lines = [r.value for r in spark.read.parquet(os.path.join(path, "interest_json.parquet")).collect()]
+    expected = sorted((_as_record(v) for v in lines if _strict_valid(v)), key=repr)
+    ingested = sorted((_spark_record(r) for r in interest_jobs.interest_ingest(spark, path).collect()), key=repr)
+    assert ingested == expected
+    kept = interest_jobs.parse_json_keep_all(spark, path).collect()
+    assert sorted(r.value for r in kept) == sorted(lines)
+    for r in kept:
+        if _strict_valid(r.value):
+            assert _spark_record(r.parsed) == _as_record(r.value)
