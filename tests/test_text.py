@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from tallyspark.functions.text import tokens
 from tallyspark.operators import text
