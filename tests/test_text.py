@@ -1,4 +1,3 @@
-
 from tallyspark.functions.text import tokens
 from tallyspark.operators import text
 from tests.helpers import rows
