@@ -61,10 +61,6 @@ STRICT_JSON_OPTIONS = {
 
 
 
-def _field_path(name: str) -> str:
-    return "$['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
-
-
 def _has_text(dt: T.DataType) -> bool:
     """Whether a string field sits anywhere in ``dt``."""
     if isinstance(dt, T.StringType):
@@ -76,44 +72,63 @@ def _has_text(dt: T.DataType) -> bool:
     return False
 
 
-def _shape_ok(v: Column, dt: T.DataType) -> Column | None:
-    """True when variant ``v`` holds JSON of the kind ``dt`` declares, or null/absent.
+def _shadow(dt: T.DataType) -> T.DataType:
+    """``dt`` with every string leaf read as a variant, which keeps the JSON kind of the value."""
+    if isinstance(dt, T.StringType):
+        return T.VariantType()
+    if isinstance(dt, T.StructType):
+        return T.StructType([T.StructField(f.name, _shadow(f.dataType), True) for f in dt.fields])
+    if isinstance(dt, T.ArrayType):
+        return T.ArrayType(_shadow(dt.elementType), True)
+    return dt
+
 
-    Only what Spark's JSON reader lets through is checked here: it turns any
-    token into text for a string field and keeps null elements of an array of
-    structs. Numbers, booleans and the object/array shape are already checked
-    by the reader itself, so composite values are only walked into, never typed
-    whole. Returns None when nothing below ``dt`` needs checking.
+def _shape_ok(c: Column, dt: T.DataType) -> Column | None:
+    """True when the shadow-parsed value ``c`` holds the JSON kinds ``dt`` declares.
+
+    Only what Spark's JSON reader lets through is checked here: text where a
+    string is declared must be a JSON string (or null), and an array of objects
+    may not hold a null. Numbers, booleans and the object/array shape are
+    checked by the reader itself. Returns None when nothing below ``dt`` needs
+    checking.
     """
     if isinstance(dt, T.StringType):
         # A JSON null reports as VOID and an absent field gives SQL null: both pass.
-        return F.coalesce(F.schema_of_variant(v).isin("STRING", "VOID"), F.lit(True))
+        return F.coalesce(F.schema_of_variant(c).isin("STRING", "VOID"), F.lit(True))
     if isinstance(dt, T.StructType):
-        checks = [c for f in dt.fields if (c := _shape_ok(F.variant_get(v, _field_path(f.name), "variant"), f.dataType)) is not None]
+        checks = [x for f in dt.fields if (x := _shape_ok(c.getField(f.name), f.dataType)) is not None]
         if not checks:
             return None
         ok = checks[0]
-        for c in checks[1:]:
-            ok = ok & c
+        for x in checks[1:]:
+            ok = ok & x
         return ok
     if isinstance(dt, T.ArrayType):
         elem = dt.elementType
         if not (isinstance(elem, T.StructType) or _has_text(elem)):
             return None
-        items = F.try_variant_get(v, "$", "array<variant>")
 
         def item_ok(e: Column) -> Column:
             inner = _shape_ok(e, elem)
             inner = F.lit(True) if inner is None else inner
-            if isinstance(elem, T.StructType):
-                # An element of an array of objects must itself be an object, not null.
-                return ~F.is_variant_null(e) & inner
-            return inner
+            # An element of an array of objects must itself be an object, not null.
+            return (e.isNotNull() & inner) if isinstance(elem, T.StructType) else inner
 
-        return F.coalesce(F.forall(items, item_ok), F.lit(True))
+        return F.coalesce(F.forall(c, item_ok), F.lit(True))
     return None
 
 
+def _typed(c: Column, dt: T.DataType) -> Column:
+    """The shadow-parsed value ``c`` with its variant leaves turned back into strings."""
+    if not _has_text(dt):
+        return c
+    if isinstance(dt, T.StringType):
+        return F.variant_get(c, "$", "string")
+    if isinstance(dt, T.StructType):
+        return F.when(c.isNotNull(), F.struct(*[_typed(c.getField(f.name), f.dataType).alias(f.name) for f in dt.fields]))
+    return F.transform(c, lambda e: _typed(e, dt.elementType))
+
+
 def with_strict_json(df: DataFrame, text: Column | str, schema: T.StructType, out_col: str) -> DataFrame:
     """``df`` plus ``out_col``: ``text`` parsed with ``schema``, null unless the whole record matches.
 
@@ -123,18 +138,18 @@ def with_strict_json(df: DataFrame, text: Column | str, schema: T.StructType, ou
     double, a number or object for a string, a null element in an array of
     objects). Unknown fields are ignored and absent fields are null, as usual.
 
-    The reader's result and the variant used for type checks are each computed
-    once in their own projection; written as one expression, every check would
-    parse the text again.
+    Spark's reader turns any token into text for a string field, so the text is
+    read once with string leaves as variants: the checks see each leaf's JSON
+    kind, and the record takes the strings back out. The parse sits in its own
+    projection, so the checks and the record do not parse the text again.
     """
     c = F.col(text) if isinstance(text, str) else text
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
-    staged = df.withColumn("__json", F.from_json(c, with_corrupt, STRICT_JSON_OPTIONS))
+    shadow = T.StructType(list(_shadow(schema).fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
+    staged = df.withColumn("__json", F.from_json(c, shadow, STRICT_JSON_OPTIONS))
     parsed = F.col("__json")
     ok = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull() & c.rlike(r"\}\s*$")
-    shape = _shape_ok(F.col("__variant"), schema)
+    shape = _shape_ok(parsed, schema)
     if shape is not None:
-        staged = staged.withColumn("__variant", F.try_parse_json(c))
         ok = ok & shape
-    record = F.when(ok, F.struct(*[parsed.getField(f.name).alias(f.name) for f in schema.fields]))
-    return staged.withColumn(out_col, record).drop("__json", "__variant")
+    record = F.when(ok, F.struct(*[_typed(parsed.getField(f.name), f.dataType).alias(f.name) for f in schema.fields]))
+    return staged.withColumn(out_col, record).drop("__json")
