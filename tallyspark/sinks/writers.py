@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.operators.records import shape_records
@@ -100,6 +100,7 @@ def publish_snapshot(
     checkpoint: str,
     trigger: dict | None = None,
     query_name: str | None = None,
+    keep_snapshots: int = 3,
 ) -> StreamingQuery:
     """Keep the whole result of an aggregating stream queryable by SQL as ``table``.
 
@@ -109,14 +110,28 @@ def publish_snapshot(
     the view when it runs, so it always sees one whole snapshot, never a
     half-written one or a stale file listing. Replaying a batch after a failure
     rewrites the same folder with the same rows.
+
+    Only the newest ``keep_snapshots`` folders written by this query in this run
+    are kept (a reader that resolved an older view may still be reading the
+    one before); older folders it wrote are removed, so a 1-second trigger does
+    not pile up a full copy of the result every second. Folders left by an
+    earlier run are not touched.
     """
     require({"table": table, "path": path, "checkpoint": checkpoint}, ["table", "path", "checkpoint"], "snapshot sink")
+    if keep_snapshots < 1:
+        raise ValueError("keep_snapshots must be at least 1")
     base = path.rstrip("/")
+    written: list[str] = []
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
         target = f"{base}/batch={epoch_id}"
         batch.write.mode("overwrite").parquet(target)
-        batch.sparkSession.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT * FROM parquet.`{target}`")
+        spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT * FROM parquet.`{target}`")
+        if target not in written:
+            written.append(target)
+        while len(written) > keep_snapshots:
+            _remove_folder(spark, written.pop(0))
 
     w = (
         df.writeStream.outputMode("complete")
@@ -127,6 +142,13 @@ def publish_snapshot(
     return _trigger(w, trigger).start()
 
 
+def _remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete ``folder`` through the Hadoop file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(folder)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def write(df: DataFrame, kind: str, **options) -> StreamingQuery | None:
     """Dispatch to the writer for ``kind`` (``file``, ``jdbc`` or ``kafka``)."""
     writers: dict[str, Callable[..., StreamingQuery | None]] = {

@@ -5,6 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from tallyspark.functions.jsonschema import READING_SCHEMA
+from tallyspark.sinks import publish_snapshot
+from tallyspark.sources.files import stream_files
 from tallyspark.streaming import jobs
 from tests.helpers import rows
 
@@ -117,3 +119,13 @@ def test_watermark_drops_late_rows_and_emits_closed_windows_once(spark, tmp):
     t = lambda m: (DAY + dt.timedelta(minutes=m)).replace(tzinfo=None)
     got = rows(spark.read.parquet(f"{tmp}/out"))
     assert got == sorted([(t(0), t(10), 2), (t(70), t(80), 1), (t(130), t(140), 2)], key=repr)
+
+
+def test_snapshot_keeps_only_the_newest_folders(spark, tmp):
+    src = f"{tmp}/in"
+    for i in range(4):
+        _write(src, f"f{i}.json", [("walk", i), ("sit", 10 + i)])
+    counts = jobs.running_label_count(stream_files(spark, src, READING_SCHEMA, "json", 1))
+    _run(publish_snapshot(counts, "test_kept", f"{tmp}/snap", f"{tmp}/ck", trigger=ONCE, keep_snapshots=2))
+    assert sorted(os.listdir(f"{tmp}/snap")) == ["batch=2", "batch=3"]
+    assert rows(spark.table("test_kept")) == [("sit", 4), ("walk", 4)]
