@@ -29,9 +29,16 @@ def write_files(
     checkpoint: str | None = None,
     trigger: dict | None = None,
     query_name: str | None = None,
+    rebalance: bool = True,
     **options: str,
 ) -> StreamingQuery | None:
-    """Write a table (given mode) or a stream (append, checkpointed) to a folder."""
+    """Write a table (given mode) or a stream (append, checkpointed) to a folder.
+
+    A partitioned table write first asks for a rebalance on the partition
+    columns, so each task writes few partition folders (no swarm of small
+    files), while adaptive execution splits a partition value that holds a large
+    share of the rows over several tasks and merges small ones.
+    """
     require({"path": path}, ["path"], "file sink")
     if df.isStreaming:
         require({"checkpoint": checkpoint}, ["checkpoint"], "file stream sink")
@@ -41,6 +48,8 @@ def write_files(
         if query_name:
             w = w.queryName(query_name)
         return _trigger(w, trigger).start(path)
+    if partition_by and rebalance:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.format(format).mode(mode).options(**options)
     if partition_by:
         w = w.partitionBy(*partition_by)
