@@ -1,5 +1,7 @@
+import glob
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyspark.plans import etl_jobs, wordcount_job
@@ -130,3 +132,13 @@ def test_wordcount_cli_fails_without_paths(spark, tmp):
     spark.createDataFrame([("b a b",), ("a",)], "value string").write.text(f"{tmp}/in/sub")
     wordcount_job.run(spark, f"{tmp}/in", f"{tmp}/out")
     assert [tuple(r) for r in spark.read.parquet(f"{tmp}/out").collect()] == [("a", 2), ("b", 2)]
+
+
+def test_wordcount_output_files_hold_the_order(spark, data_root, tmp):
+    lines = spark.read.parquet(f"{data_root}/sf0.01/prose_lines.parquet").select("value")
+    lines.repartition(5).write.text(f"{tmp}/in")
+    wordcount_job.run(spark, f"{tmp}/in", f"{tmp}/out")
+    # Part files in name order, rows in file order: the written order itself.
+    written = [r for f in sorted(glob.glob(f"{tmp}/out/part-*.parquet")) for r in pq.read_table(f).to_pylist()]
+    keys = [(-r["n"], r["word"].encode("utf-32-be")) for r in written]
+    assert len(written) > 100 and keys == sorted(keys)
