@@ -1,14 +1,16 @@
 """Properties over generated inputs: results do not depend on how rows are partitioned,
-exact ranks agree with a local sort, JSON encoding is undone by decoding, and every
-reading falls in exactly two sliding windows."""
+exact ranks agree with a local sort, JSON encoding is undone by decoding, every
+reading falls in exactly two sliding windows, and strict JSON parsing accepts
+exactly the generated records that follow the record rules."""
 
+import json
 import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyspark.functions.jsonschema import INTEREST_SCHEMA
+from tallyspark.functions.jsonschema import INTEREST_SCHEMA, with_strict_json
 from tallyspark.operators import nested, ranks, text
 from tallyspark.streaming.jobs import window_count
 from tests.helpers import rows
@@ -82,3 +84,39 @@ def test_each_reading_counts_in_two_sliding_windows(spark, ns):
     tumbling = window_count(df).agg(F.sum("count")).first()[0]
     sliding = window_count(df, "10 minutes", "5 minutes").agg(F.sum("count")).first()[0]
     assert tumbling == len(ns) and sliding == 2 * len(ns)
+
+
+json_leaf = st.one_of(st.none(), st.booleans(), st.integers(-5, 5), st.floats(allow_nan=False, allow_infinity=False), st.text(alphabet='ab "\\', max_size=3))
+json_value = st.recursive(json_leaf, lambda inner: st.one_of(st.lists(inner, max_size=3), st.dictionaries(st.sampled_from(["interest", "time", "isActive", "x"]), inner, max_size=3)), max_leaves=8)
+element = st.one_of(json_value, st.fixed_dictionaries({}, optional={"interest": json_value, "time": st.one_of(json_value, st.lists(json_value, max_size=3)), "isActive": json_value}))
+record = st.fixed_dictionaries({}, optional={"id": json_value, "InterestInfos": st.one_of(json_value, st.lists(element, max_size=3)), "other": json_value})
+
+
+def _valid_by_rules(rec) -> bool:
+    """Validity of a decoded interest record by the record rules, written out in Python."""
+    is_text = lambda v: v is None or isinstance(v, str)
+    if not isinstance(rec, dict) or not is_text(rec.get("id")):
+        return False
+    elems = rec.get("InterestInfos")
+    if elems is None:
+        return True
+    if not isinstance(elems, list):
+        return False
+    for e in elems:
+        if not isinstance(e, dict) or not is_text(e.get("interest")):
+            return False
+        if e.get("isActive") is not None and not isinstance(e.get("isActive"), bool):
+            return False
+        times = e.get("time")
+        if times is not None and (not isinstance(times, list) or not all(is_text(t) for t in times)):
+            return False
+    return True
+
+
+@SETTINGS
+@given(recs=st.lists(record, min_size=1, max_size=25))
+def test_strict_json_agrees_with_the_record_rules(spark, recs):
+    lines = [json.dumps(r) for r in recs]
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    got = [r._r is not None for r in with_strict_json(df, "value", INTEREST_SCHEMA, "_r").collect()]
+    assert got == [_valid_by_rules(r) for r in recs]
