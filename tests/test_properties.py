@@ -1,7 +1,8 @@
 """Properties over generated inputs: results do not depend on how rows are partitioned,
 exact ranks agree with a local sort, JSON encoding is undone by decoding, every
-reading falls in exactly two sliding windows, and strict JSON parsing accepts
-exactly the generated records that follow the record rules."""
+reading falls in exactly two sliding windows, strict JSON parsing accepts
+exactly the generated records that follow the record rules, and device sessions
+cut in time cells equal sessions found by sorting each device whole."""
 
 import json
 import math
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.jsonschema import INTEREST_SCHEMA, with_strict_json
 from tallyspark.operators import nested, ranks, text
+from tallyspark.operators.readings import device_sessions
 from tallyspark.streaming.jobs import window_count
 from tests.helpers import rows
 
@@ -120,3 +122,30 @@ def test_strict_json_agrees_with_the_record_rules(spark, recs):
     df = spark.createDataFrame([(v,) for v in lines], "value string")
     got = [r._r is not None for r in with_strict_json(df, "value", INTEREST_SCHEMA, "_r").collect()]
     assert got == [_valid_by_rules(r) for r in recs]
+
+
+samples = st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 40), st.integers(0, 50)), min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(rows_in=samples, gap=st.integers(0, 4), chunk=st.integers(1, 7), parts=st.integers(1, 4))
+def test_sessions_agree_with_sorting_each_device(spark, rows_in, gap, chunk, parts):
+    minute = 60_000_000
+    # A sample's index fixes its time, so rows equal in device and index are copies.
+    data = [(d, i, (1_741_000_000 * 10**6 + i * 37 * minute // 10) * 1000, "m") for d, i, _ in rows_in]
+    df = spark.createDataFrame(data, "Device string, Index long, Creation_Time long, Model string").repartition(parts)
+    got = sorted(
+        (r.Device, r.s, r.e, r.n)
+        for r in device_sessions(df, gap, chunk).select("Device", F.unix_micros("session_start").alias("s"), F.unix_micros("session_end").alias("e"), "n").collect()
+    )
+    expected = []
+    for device in sorted({d for d, _, _, _ in data}):
+        times = sorted({(t // 1000, i) for d, i, t, _ in data if d == device})
+        start, prev, n = times[0][0], times[0][0], 0
+        for t, _ in times:
+            if t - prev > gap * minute:
+                expected.append((device, start, prev, n))
+                start, n = t, 0
+            prev, n = t, n + 1
+        expected.append((device, start, prev, n))
+    assert got == sorted(expected)
