@@ -1,7 +1,8 @@
 """Properties over generated inputs: results do not depend on how rows are partitioned,
 exact ranks agree with a local sort, JSON encoding is undone by decoding, every
 reading falls in exactly two sliding windows, strict JSON parsing accepts
-exactly the generated records that follow the record rules, and device sessions
+exactly the generated interest records and readings that follow the record
+rules, and device sessions
 cut in time cells equal sessions found by sorting each device whole."""
 
 import json
@@ -11,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyspark.functions.jsonschema import INTEREST_SCHEMA, with_strict_json
+from tallyspark.functions.jsonschema import INTEREST_SCHEMA, READING_SCHEMA, with_strict_json
 from tallyspark.operators import nested, ranks, text
 from tallyspark.operators.readings import device_sessions
 from tallyspark.streaming.jobs import window_count
@@ -149,3 +150,31 @@ def test_sessions_agree_with_sorting_each_device(spark, rows_in, gap, chunk, par
             prev, n = t, n + 1
         expected.append((device, start, prev, n))
     assert got == sorted(expected)
+
+
+reading_value = st.one_of(json_leaf, st.integers(-(2**64), 2**64), st.lists(json_leaf, max_size=2))
+reading = st.fixed_dictionaries(
+    {},
+    optional={f: reading_value for f in ("Arrival_Time", "Creation_Time", "Device", "Index", "Model", "User", "gt", "x", "y", "z", "extra")},
+)
+
+
+def _reading_by_rules(rec) -> bool:
+    """Validity of a decoded reading: integer times and index, numeric x, y, z, text names."""
+    for f in ("Arrival_Time", "Creation_Time", "Index"):
+        v = rec.get(f)
+        if v is not None and (isinstance(v, bool) or not isinstance(v, int) or not -(2**63) <= v < 2**63):
+            return False
+    for f in ("x", "y", "z"):
+        v = rec.get(f)
+        if v is not None and (isinstance(v, bool) or not isinstance(v, (int, float))):
+            return False
+    return all(rec.get(f) is None or isinstance(rec.get(f), str) for f in ("Device", "Model", "User", "gt"))
+
+
+@SETTINGS
+@given(recs=st.lists(reading, min_size=1, max_size=25))
+def test_reading_parse_agrees_with_the_record_rules(spark, recs):
+    df = spark.createDataFrame([(json.dumps(r),) for r in recs], "value string")
+    got = [r._r is not None for r in with_strict_json(df, "value", READING_SCHEMA, "_r").collect()]
+    assert got == [_reading_by_rules(r) for r in recs]
