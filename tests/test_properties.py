@@ -1,9 +1,8 @@
 """Properties over generated inputs: results do not depend on how rows are partitioned,
 exact ranks agree with a local sort, JSON encoding is undone by decoding, every
-reading falls in exactly two sliding windows, strict JSON parsing accepts
-exactly the generated interest records and readings that follow the record
-rules, and device sessions
-cut in time cells equal sessions found by sorting each device whole."""
+reading falls in exactly two sliding windows, strict JSON parsing accepts exactly
+the generated interest records and readings that follow the record rules, and
+device sessions cut in time cells equal sessions found by sorting each device."""
 
 import json
 import math
