@@ -2,6 +2,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.functions.jsonschema import READING_SCHEMA
@@ -129,3 +130,8 @@ def test_snapshot_keeps_only_the_newest_folders(spark, tmp):
     _run(publish_snapshot(counts, "test_kept", f"{tmp}/snap", f"{tmp}/ck", trigger=ONCE, keep_snapshots=2))
     assert sorted(os.listdir(f"{tmp}/snap")) == ["batch=2", "batch=3"]
     assert rows(spark.table("test_kept")) == [("sit", 4), ("walk", 4)]
+
+
+def test_snapshot_needs_at_least_one_kept_folder(spark, tmp):
+    with pytest.raises(ValueError):
+        publish_snapshot(spark.range(1), "test_none_kept", f"{tmp}/snap", f"{tmp}/ck", keep_snapshots=0)
