@@ -51,8 +51,7 @@ def shared_hashes(source: DataFrame, hashes_of: HashesOf, size_column: str, min_
         task = TaskContext.get().partitionId()
         for number, batch in enumerate(slices(batches, size_column, slice_bytes)):
             name = (task << 24) + number
-            owners, rows, hashes = hashes_of(batch)
-            entries = np.unique((hashes >> LOW << LOW) | rows.astype(np.uint64))
+            owners, entries = _entries(batch, size_column, hashes_of)
             totals = np.bincount((entries & MANY).astype(np.int64), minlength=len(owners)).astype(np.uint32)
             keys = entries >> LOW
             first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
@@ -112,13 +111,28 @@ def shared_hashes(source: DataFrame, hashes_of: HashesOf, size_column: str, min_
                 "owner": owners[kept],
                 "total": totals[kept].astype(np.int64),
                 "shared": list_array((entries[order] >> LOW).astype(np.int64), ends),
-                "spread": list_array(spread[order].astype(np.int64), ends),
+                "spread": list_array(spread[order].astype(np.int32), ends),
             }
         )
 
     packed = source.mapInArrow(pack, PACKED)
     answered = packed.groupBy("bucket").applyInArrow(match, PACKED)
-    return answered.groupBy("slice").applyInArrow(unpack, "owner long, total long, shared array<long>, spread array<long>")
+    return answered.groupBy("slice").applyInArrow(unpack, "owner long, total long, shared array<long>, spread array<int>")
+
+
+def _entries(batch: pa.RecordBatch, size_column: str, hashes_of: HashesOf) -> tuple[np.ndarray, np.ndarray]:
+    """Owners of a slice and its sorted (hash, row) entries, hashed a small piece at a time to bound memory."""
+    owners, parts, start = [], [], 0
+    for piece in slices([batch], size_column):
+        own, rows, hashes = hashes_of(piece)
+        owners.append(own)
+        parts.append((hashes >> LOW << LOW) | (rows + start).astype(np.uint64))
+        start += piece.num_rows
+    entries = np.concatenate(parts)
+    entries.sort()
+    if len(entries):
+        entries = entries[np.concatenate([[True], entries[1:] != entries[:-1]])]
+    return np.concatenate(owners), entries
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:

@@ -15,8 +15,9 @@ The join is exact and never compares all pairs.
 4. Candidates are verified by their exact intersection.
 
 A subset that many texts share (a group of near copies) links them to one of
-them first. Only where such a group does not fall into one component are the
-remaining pairs between its components verified too, so no link is lost.
+them first. Where such a group does not fall into one component, its sets are
+compared block by block, and only links between components come out. So no link
+is lost, and no task or table holds all pairs of a group.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,64 +118,45 @@ def signatures(total: int, hashes: np.ndarray, spread: np.ndarray, percent: int)
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of set keys that share a looked-up subset and differ in ``label``.
+    """Pairs (``a``, ``b``) of sets that share a looked-up subset.
 
-    A pair with ``b`` null says that ``a`` was on a subset with more than ``CROWD``
-    sets without label, of which only pairs with one of them are given.
+    Of a subset with more than ``CROWD`` sets only the pairs with the first of them
+    are given; these are marked ``crowded``.
     """
     buckets = 4 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = (np.arange(1, buckets, dtype=np.float64) / buckets * 2.0**64).astype(np.uint64)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        for number, batch in enumerate(slices(batches, "shared", 2 << 20)):
+        for batch in slices(batches, "shared", 2 << 20, rows=30_000):
             parts = []
             rows = zip(batch.column("total").to_pylist(), batch.column("shared"), batch.column("spread"))
             for i, (total, shared, spread) in enumerate(rows):
                 found, wanted = signatures(total, shared.values.to_numpy().astype(np.uint64), spread.values.to_numpy(), percent)
                 parts.append((found >> LOW << LOW) | (np.uint64(i << 1) | wanted.astype(np.uint64)))
             entries = np.sort(np.concatenate(parts))
-            index = ((entries & MANY) >> np.uint64(1)).astype(np.int64)
-            keys, labels = (batch.column(c).to_numpy(zero_copy_only=False)[index] for c in ("owner", "label"))
+            owners = batch.column("owner").to_numpy()[((entries & MANY) >> np.uint64(1)).astype(np.int64)]
             edges = np.concatenate([[0], np.searchsorted(entries, cuts), [len(entries)]])
-            out = [(int(b), entries[s:e].tobytes(), keys[s:e].tobytes(), labels[s:e].tobytes()) for b, (s, e) in enumerate(zip(edges, edges[1:])) if e > s]
-            yield pa.record_batch([pa.array(c) for c in zip(*out)], names=["bucket", "entries", "owners", "labels"])
+            out = [(b, entries[s:e].tobytes(), owners[s:e].tobytes()) for b, (s, e) in enumerate(zip(edges, edges[1:])) if e > s]
+            yield pa.record_batch([pa.array(c) for c in zip(*out)], names=["bucket", "entries", "owners"])
 
     def match(table: pa.Table) -> pa.Table:
-        entries, owners, labels = (np.concatenate([np.frombuffer(x, t) for x in table.column(c).to_pylist()]) for c, t in (("entries", np.uint64), ("owners", np.int64), ("labels", np.int64)))
+        entries, owners = (np.concatenate([np.frombuffer(x, t) for x in table.column(c).to_pylist()]) for c, t in (("entries", np.uint64), ("owners", np.int64)))
         order = np.lexsort((owners, entries >> LOW))
-        keys, wanted, owners, labels = (entries >> LOW)[order], (entries[order] & np.uint64(1)).astype(bool), owners[order], labels[order]
+        keys, wanted, owners = (entries >> LOW)[order], (entries[order] & np.uint64(1)).astype(bool), owners[order]
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        last = np.append(first[1:], len(keys))
-        mixed = (np.minimum.reduceat(labels, first) != np.maximum.reduceat(labels, first)) | ((np.maximum.reduceat(labels, first) == 0) & (np.minimum.reduceat(owners, first) != np.maximum.reduceat(owners, first)))
-        asked = np.logical_or.reduceat(wanted, first)
-        left, right, crowded = [], [], []
-        runs = mixed & asked
-        small = runs & (last - first <= CROWD)
+        size = np.diff(np.append(first, len(keys)))
+        asked = np.repeat(np.logical_or.reduceat(wanted, first), size)
+        crowd, head = np.repeat(size > CROWD, size), np.repeat(first, size)
+        pairs = [np.stack([owners[head], owners, crowd])[:, crowd & asked]]
         for step in range(1, CROWD):
-            at = np.concatenate([first[small] + k for k in range(CROWD - step)]) if small.any() else np.zeros(0, np.int64)
-            ends = np.tile(last[small], CROWD - step)
-            at = at[at + step < ends]
-            ok = (wanted[at] | wanted[at + step]) & ((labels[at] != labels[at + step]) | (labels[at] == 0)) & (owners[at] != owners[at + step])
-            left.append(owners[at[ok]])
-            right.append(owners[at[ok] + step])
-        for s, e in zip(first[runs & ~small], last[runs & ~small]):
-            if labels[s:e].any():
-                for label in np.unique(labels[s:e]):
-                    one, rest = owners[s:e][labels[s:e] == label], owners[s:e][labels[s:e] > label]
-                    left.append(np.repeat(one, len(rest)))
-                    right.append(np.tile(rest, len(one)))
-            else:
-                rest = np.unique(owners[s:e])
-                left.append(np.full(len(rest) - 1, rest[0]))
-                right.append(rest[1:])
-                crowded.append(rest)
-        pairs = np.unique(np.stack([np.concatenate(left), np.concatenate(right)]), axis=1)
-        crowd = np.unique(np.concatenate(crowded)) if crowded else np.zeros(0, np.int64)
-        return pa.table({"a": np.concatenate([pairs[0], crowd]), "b": pa.array(np.concatenate([pairs[1], crowd]), mask=np.arange(pairs.shape[1] + len(crowd)) >= pairs.shape[1])})
-
-    packed = sets.mapInArrow(pack, "bucket long, entries binary, owners binary, labels binary")
-    return packed.groupBy("bucket").applyInArrow(match, "a long, b long").distinct()
+            near = ~crowd[step:] & (keys[step:] == keys[:-step]) & (wanted[step:] | wanted[:-step])
+            pairs.append(np.stack([owners[:-step], owners[step:], crowd[step:]])[:, near])
+        pairs = np.unique(np.concatenate(pairs, axis=1), axis=1)
+        pairs = pairs[:, pairs[0] != pairs[1]]
+        return pa.table({"a": pairs[0], "b": pairs[1], "crowded": pairs[2].astype(bool)})
+
+    packed = sets.mapInArrow(pack, "bucket long, entries binary, owners binary")
+    return packed.groupBy("bucket").applyInArrow(match, "a long, b long, crowded boolean").groupBy("a", "b").agg(F.max("crowded").alias("crowded"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -185,24 +167,77 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.withColumn("both", both).where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
 
 
-def linked_sets(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """Classes of similar texts: each linked ``set_key`` with the smallest key in its component."""
+def _links_in_crowds(sets: DataFrame, percent: int) -> DataFrame:
+    """Links between different ``label`` values inside each ``crowd``, as pairs of labels.
+
+    A crowd is cut into blocks of bounded size. Each pair of blocks is one group, whose
+    intersections come from a matrix product over the members both blocks hold.
+    """
+    size = F.ceil(F.greatest(F.count(F.lit(1)) / 1500, F.sum(F.size("shared")) / 1_000_000)).alias("blocks")
+    crowds = sets.groupBy("crowd").agg(size, F.min("label").alias("least"), F.max("label").alias("most")).where("least != most").select("crowd", "blocks")
+    block = F.pmod(F.xxhash64("owner"), F.col("blocks"))
+    dealt = sets.join(crowds, "crowd").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        left, right = table.column("left")[0].as_py(), table.column("right")[0].as_py()
+        sides = [_members(table.filter(pyarrow.compute.equal(table.column("block"), b))) for b in (left, right)]
+        (n_a, label_a, row_a, hash_a), (n_b, label_b, row_b, hash_b) = sides
+        universe = np.intersect1d(hash_a, hash_b)
+        both = np.zeros((len(n_a), len(n_b)), np.float32)
+        for start in range(0, len(universe), 4096):
+            part = universe[start : start + 4096]
+            grids = []
+            for n, row, hashes in ((n_a, row_a, hash_a), (n_b, row_b, hash_b)):
+                at = np.minimum(np.searchsorted(part, hashes), len(part) - 1)
+                held = part[at] == hashes
+                grid = np.zeros((len(n), len(part)), np.float32)
+                grid[row[held], at[held]] = 1
+                grids.append(grid)
+            both += grids[0] @ grids[1].T
+        linked = (100 + percent) * both >= percent * (n_a[:, None] + n_b[None, :])
+        i, j = np.nonzero(linked & (label_a[:, None] != label_b[None, :]))
+        pairs = np.unique(np.sort(np.stack([label_a[i], label_b[j]]), axis=0), axis=1)
+        return pa.table({"a": pairs[0], "b": pairs[1]})
+
+    return dealt.groupBy("crowd", "left", "right").applyInArrow(compare, "a long, b long")
+
+
+def _members(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Set sizes and labels of a block, and its members with the row each is in."""
+    shared = table.column("shared").combine_chunks()
+    lengths = np.diff(shared.offsets.to_numpy())
+    return table.column("total").to_numpy(), table.column("label").to_numpy(), np.repeat(np.arange(len(lengths)), lengths), shared.flatten().to_numpy()
+
+
+def _shared_sets(docs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each distinct set (``owner``, ``total``) that can reach the threshold, with the members other sets hold too."""
 
     def hashes_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return _sets(batch.column("text"), width)
 
-    screened = shared_hashes(docs.select("text"), hashes_of, "text", percent / 100)
-    sets = stored(screened.dropDuplicates(["owner"]).withColumn("label", F.lit(0).cast("long")), "sets")
+    copies = rows.groupBy(F.col("set_key").alias("owner")).agg(F.count(F.lit(1)).cast("int").alias("copies")).where("copies > 1")
+    sets = shared_hashes(docs.select("text"), hashes_of, "text", percent / 100).dropDuplicates(["owner"])
+    sets = sets.join(copies, "owner", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+    sets = sets.withColumn("shared", F.filter("shared", lambda _, i: F.col("spread")[i] > F.col("copies"))).withColumn("spread", F.filter("spread", lambda n: n > F.col("copies")))
+    return sets.where(100 * F.size("shared") >= percent * F.col("total")).drop("copies")
+
+
+def linked_sets(docs: DataFrame, rows: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """Classes of similar texts: each linked ``set_key`` with the smallest key in its component.
+
+    ``rows`` is what ``shingle_sets`` gives for ``docs``.
+    """
+    sets = stored(_shared_sets(docs, rows, width, percent), "sets")
     found = stored(_candidates(sets, percent), "candidates")
-    links = stored(_verified(found.where("b is not null"), sets, percent), "verified")
-    crowded = found.where("b is null").select(F.col("a").alias("owner"))
+    links = stored(_verified(found, sets, percent), "verified")
+    crowded = found.where("crowded").select("a", "b")
     if crowded.isEmpty():
         return components(links)
-    loops = crowded.select(F.col("owner").alias("a"), F.col("owner").alias("b"))
-    labels = stored(components(links.union(loops)), "labels").select(F.col("node").alias("owner"), F.col("component").alias("label"))
-    rest = sets.drop("label").join(crowded, "owner", "left_semi").join(labels, "owner")
-    more = _verified(_candidates(stored(rest, "crowds"), percent).where("b is not null"), sets, percent)
-    return components(links.union(more))
+    crowds = components(crowded).select(F.col("node").alias("owner"), F.col("component").alias("crowd"))
+    labels = components(links.union(crowded.selectExpr("a", "a")).union(crowded.selectExpr("b", "b")))
+    labelled = sets.join(crowds, "owner").join(labels.select(F.col("node").alias("owner"), F.col("component").alias("label")), "owner")
+    return components(links.union(_links_in_crowds(stored(labelled, "crowds"), percent)))
 
 
 def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -215,7 +250,7 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     row without id takes no part in the choice of the smallest one.
     """
     rows = stored(shingle_sets(docs, width), "shingles")
-    classes = linked_sets(docs, width, percent).select(F.col("node").alias("set_key"), "component")
+    classes = linked_sets(docs, rows, width, percent).select(F.col("node").alias("set_key"), "component")
     joined = rows.where("set_key != 0").join(classes, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     joined = stored(joined.select("doc_id", "n_shingles", "component"), "classes")
     least = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 8 << 20  # text handled at a time in one task; a longer text is handled alone
+SLICE_BYTES = 1 << 20  # text handled at a time in one task; a longer text is handled alone
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -132,12 +132,14 @@ def shingle_hashes(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[n
 
 
 def distinct_pairs(texts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each (text, hash) pair once, ordered by text and then by hash."""
-    order = np.lexsort((hashes, texts))
-    texts, hashes = texts[order], hashes[order]
-    new = np.ones(len(texts), bool)
-    new[1:] = (texts[1:] != texts[:-1]) | (hashes[1:] != hashes[:-1])
-    return texts[new], hashes[new]
+    """Each (text, hash) pair once, ordered by text and then by hash; hashes come back cut to their upper 48 bits.
+
+    Text numbers must be below 65,536.
+    """
+    entries = np.sort((texts.astype(np.uint64) << np.uint64(48)) | (hashes >> np.uint64(16)))
+    if len(entries):
+        entries = entries[np.concatenate([[True], entries[1:] != entries[:-1]])]
+    return (entries >> np.uint64(48)).astype(np.int64), entries << np.uint64(16)
 
 
 def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
