@@ -16,20 +16,20 @@ Exact copies of a whole text are told by their checksum before all this.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.exchange import LOW, shared_hashes
 from tallyspark.llm.tables import documents, stored
-from tallyspark.llm.textbytes import SpanHasher, list_array, slices, text_bytes
+from tallyspark.llm.textbytes import SLICE_BYTES, SpanHasher, slices, text_bytes
 
 WINDOW = 50
-GRAM = 20
+GRAM = 16
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -114,6 +114,23 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return windows[first], windows[last], hashes[place[windows[first]]]
 
 
+def _squeezed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, compressed: texts are shuffled twice here, and this halves what that takes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor(level=1).compress
+        for batch in slices(batches):
+            texts = [squeeze(t) for t in batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist()]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.binary())], names=["doc_id", "text"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text binary")
+
+
+def _restored(column: pa.Array) -> pa.Array:
+    restore = zstandard.ZstdDecompressor().decompress
+    return pa.array([restore(t) for t in column.to_pylist()], pa.large_binary())
+
+
 def _pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """Pieces of text around shared anchors, packed per bucket of anchors.
 
@@ -123,8 +140,8 @@ def _pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            data, offsets = text_bytes(batch.column("text"))
+        for batch in slices(batches, size=SLICE_BYTES // 2):
+            data, offsets = text_bytes(_restored(batch.column("text")))
             first, last, hashes = anchors(data, offsets)
             text = np.searchsorted(offsets, first, side="right") - 1
             known = batch.column("shared")
@@ -134,7 +151,7 @@ def _pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
             first, last, hashes, text = first[found], last[found], hashes[found], text[found]
             docs_of = batch.column("doc_id").to_numpy()[text]
             content = SpanHasher(data)(first, last + WINDOW)
-            begin, span = (first - offsets[text]).astype(np.int64), (last - first).astype(np.int64)
+            begin, span = (first - offsets[text]).astype(np.int32), (last - first).astype(np.uint8)
             order = np.lexsort((docs_of, content, hashes))
             new = np.ones(len(order), bool)
             new[1:] = (content[order][1:] != content[order][:-1]) | (hashes[order][1:] != hashes[order][:-1])
@@ -142,37 +159,46 @@ def _pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
             known_repeats, order = order[docs_of[order] > earliest], order[new]
             rows = []
             if len(known_repeats):
-                rows.append((int(known_repeats[0] + first[0]) % buckets, b"", b"", *[c[known_repeats].tobytes() for c in (docs_of, begin, span)], b""))
+                rows.append((int(known_repeats[0] + first[0]) % buckets, b"", *[c[known_repeats].tobytes() for c in (docs_of, begin, span)], b""))
             edges = np.searchsorted(hashes[order] // np.uint64(2**64 // buckets + 1), np.arange(buckets + 1))
             for b in np.flatnonzero(np.diff(edges)):
                 part = order[edges[b] : edges[b + 1]]
                 texts = b"".join([data[s : e + WINDOW].tobytes() for s, e in zip(first[part].tolist(), last[part].tolist())])
-                rows.append((int(b), *[c[part].tobytes() for c in (hashes, content, docs_of, begin, span)], texts))
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 7, [pa.int64()] + [pa.binary()] * 6)], names=["bucket", "anchors", "contents", "docs", "starts", "spans", "texts"])
+                rows.append((int(b), *[c[part].tobytes() for c in (hashes, docs_of, begin, span)], texts))
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 6, [pa.int64()] + [pa.binary()] * 5)], names=["bucket", "anchors", "docs", "starts", "spans", "texts"])
 
-    kinds = "bucket long, anchors binary, contents binary, docs binary, starts binary, spans binary, texts binary"
-    return docs.join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(pick, kinds)
+    kinds = "bucket long, anchors binary, docs binary, starts binary, spans binary, texts binary"
+    return _squeezed(docs).join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(pick, kinds)
 
 
 def _repeats(table: pa.Table) -> pa.Table:
     """Byte ranges (``doc_id``, ``start``, ``stop``) that an earlier document holds, from all pieces of a bucket."""
     done, left = [], []
     for row in table.to_pylist():
-        numbers = [np.frombuffer(row[name], np.int64) for name in ("docs", "starts", "spans")]
+        numbers = [np.frombuffer(row[name], kind).astype(np.int64) for name, kind in (("docs", np.int64), ("starts", np.int32), ("spans", np.uint8))]
         if row["anchors"]:
-            left.append((np.frombuffer(row["anchors"], np.uint64), np.frombuffer(row["contents"], np.uint64), *numbers, row["texts"]))
+            left.append((np.frombuffer(row["anchors"], np.uint64), *numbers, row["texts"]))
         else:
             done.append(np.stack([numbers[0], numbers[1], numbers[1] + numbers[2] + WINDOW]))
     if left:
-        columns = list(zip(*left))
-        done += _compare_pieces(*[np.concatenate(c) for c in columns[:-1]], np.frombuffer(b"".join(columns[-1]), np.uint8))
+        *columns, texts = zip(*left)
+        hashes, docs, starts, spans = [np.concatenate(c) for c in columns]
+        text, sizes = np.frombuffer(b"".join(texts), np.uint8), spans + WINDOW
+        at, order = np.cumsum(sizes) - sizes, np.argsort(hashes, kind="stable")
+        # A few anchors at a time, so that memory does not grow with the bucket.
+        new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])
+        turn = (np.cumsum(sizes[order]) // SLICE_BYTES)[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        for part in np.split(order, np.flatnonzero(np.diff(turn)) + 1):
+            piece = np.arange(sizes[part].sum()) + np.repeat(at[part] - np.cumsum(sizes[part]) + sizes[part], sizes[part])
+            done += _compare_pieces(hashes[part], docs[part], starts[part], spans[part], text[piece])
     found = np.concatenate(done, axis=1)
     return pa.table({"doc_id": found[0], "start": found[1], "stop": found[2]})
 
 
-def _compare_pieces(hashes: np.ndarray, contents: np.ndarray, docs: np.ndarray, starts: np.ndarray, spans: np.ndarray, text: np.ndarray) -> list[np.ndarray]:
+def _compare_pieces(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, spans: np.ndarray, text: np.ndarray) -> list[np.ndarray]:
     """Ranges (document, start, stop) repeated among pieces; ``text`` holds the pieces one after another."""
     at = np.cumsum(spans + WINDOW) - spans - WINDOW
+    contents = SpanHasher(text)(at, at + spans + WINDOW)
     order = np.lexsort((contents, hashes))
     same = np.concatenate([[False], (contents[order][1:] == contents[order][:-1]) & (hashes[order][1:] == hashes[order][:-1])])
     kind = np.cumsum(~same) - 1
@@ -210,11 +236,11 @@ def _compare_pieces(hashes: np.ndarray, contents: np.ndarray, docs: np.ndarray,
 
 
 def _copies(docs: DataFrame) -> DataFrame:
-    """Documents that equal an earlier one: ``doc_id`` and ``size`` in bytes."""
+    """Documents with exact copies: ``doc_id``, ``size`` in bytes, how many ``copies`` with itself, and whether it is ``later`` than one."""
     sized = docs.select("doc_id", F.md5("text").alias("print"), F.octet_length("text").cast("long").alias("size"))
     prints = stored(sized.where(f"size >= {WINDOW}"), "prints")
     first = prints.groupBy("print").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return prints.join(first, "print").where("doc_id > first").select("doc_id", "size").distinct()
+    return prints.join(first, "print").select("doc_id", "size", F.col("n").cast("int").alias("copies"), (F.col("doc_id") > F.col("first")).alias("later")).distinct()
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
@@ -229,10 +255,12 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         first, _, hashes = anchors(data, offsets)
         return batch.column("doc_id").to_numpy(), np.searchsorted(offsets, first, side="right") - 1, hashes
 
-    shared = shared_hashes(docs, hashes_of, "text").select(F.col("owner").alias("doc_id"), "shared")
-    shared = shared.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    shared = shared_hashes(docs, hashes_of, "text").select(F.col("owner").alias("doc_id"), "shared", "spread")
+    shared = shared.dropDuplicates(["doc_id"]).join(copies, "doc_id", "left").where("later is null or not later")
+    others = F.filter("shared", lambda _, i: F.col("spread")[i] > F.coalesce("copies", F.lit(1)))
+    shared = shared.select("doc_id", others.alias("shared")).where(F.size("shared") > 0)
     found = _pieces(docs, shared).groupBy("bucket").applyInArrow(_repeats, "doc_id long, start long, stop long")
-    found = found.union(copies.select("doc_id", F.lit(0).cast("long"), "size"))
+    found = found.union(copies.where("later").select("doc_id", F.lit(0).cast("long"), "size"))
     return found.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "stop"))).alias("ranges"))
 
 
@@ -248,8 +276,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ranges = repeated_ranges(docs.where("doc_id is not null").select("doc_id", "text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            data, offsets = text_bytes(batch.column("text"))
+        for batch in slices(batches, size=SLICE_BYTES // 2):
+            data, offsets = text_bytes(_restored(batch.column("text")))
             depth = np.zeros(len(data) + 1, np.int64)
             found = batch.column("ranges")
             of = np.repeat(np.arange(batch.num_rows), np.diff(found.offsets.to_numpy()) if len(found) else 0)
@@ -264,7 +292,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             kept = [data[s:e][~gone[s:e]].tobytes() for s, e in zip(offsets, offsets[1:])]
             yield pa.record_batch([batch.column("doc_id"), pa.array(kept, pa.binary()), pa.array(np.diff(offsets)), pa.array(np.diff(totals)), pa.array(np.diff(runs))], names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = docs.select("doc_id", "text").join(ranges, "doc_id", "left").withColumn("ranges", F.coalesce("ranges", F.array().cast("array<long>")))
+    joined = _squeezed(docs).join(ranges, "doc_id", "left").withColumn("ranges", F.coalesce("ranges", F.array().cast("array<long>")))
     return joined.mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
