@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.exchange import LOW, shared_hashes
 from tallyspark.llm.tables import documents, stored
-from tallyspark.llm.textbytes import SLICE_BYTES, SpanHasher, slices, text_bytes
+from tallyspark.llm.textbytes import SLICE_BYTES, SpanHasher, mix, slices, text_bytes
 
 WINDOW = 50
 GRAM = 16
@@ -111,7 +111,12 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     new = np.concatenate([[True], (place[windows[1:]] != place[windows[:-1]]) | (windows[1:] != windows[:-1] + 1)])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(windows)) - 1
-    return windows[first], windows[last], hashes[place[windows[first]]]
+    return windows[first], windows[last], mix(hashes[place[windows[first]]])  # the lowest hashes, spread evenly again
+
+
+def _spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the runs that begin at ``starts``, one run after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 def _squeezed(docs: DataFrame) -> DataFrame:
@@ -140,6 +145,7 @@ def _pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
         for batch in slices(batches, size=SLICE_BYTES // 2):
             data, offsets = text_bytes(_restored(batch.column("text")))
             first, last, hashes = anchors(data, offsets)
@@ -149,23 +155,33 @@ def _pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
             own = text.astype(np.uint64) << np.uint64(48) | hashes >> LOW
             found = wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own
             first, last, hashes, text = first[found], last[found], hashes[found], text[found]
-            docs_of = batch.column("doc_id").to_numpy()[text]
-            content = SpanHasher(data)(first, last + WINDOW)
-            begin, span = (first - offsets[text]).astype(np.int32), (last - first).astype(np.uint8)
-            order = np.lexsort((docs_of, content, hashes))
-            new = np.ones(len(order), bool)
-            new[1:] = (content[order][1:] != content[order][:-1]) | (hashes[order][1:] != hashes[order][:-1])
-            earliest = docs_of[order][np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else docs_of
-            known_repeats, order = order[docs_of[order] > earliest], order[new]
-            rows = []
-            if len(known_repeats):
-                rows.append((int(known_repeats[0] + first[0]) % buckets, b"", *[c[known_repeats].tobytes() for c in (docs_of, begin, span)], b""))
-            edges = np.searchsorted(hashes[order] // np.uint64(2**64 // buckets + 1), np.arange(buckets + 1))
-            for b in np.flatnonzero(np.diff(edges)):
-                part = order[edges[b] : edges[b + 1]]
-                texts = b"".join([data[s : e + WINDOW].tobytes() for s, e in zip(first[part].tolist(), last[part].tolist())])
-                rows.append((int(b), *[c[part].tobytes() for c in (hashes, docs_of, begin, span)], texts))
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 6, [pa.int64()] + [pa.binary()] * 5)], names=["bucket", "anchors", "docs", "starts", "spans", "texts"])
+            sizes = last - first + WINDOW
+            held.append((hashes, batch.column("doc_id").to_numpy()[text], first - offsets[text], last - first, data[_spread(first, sizes)]))
+            if sum(len(h[-1]) for h in held) > 4 * SLICE_BYTES:
+                yield pack(held)
+                held = []
+        if held:
+            yield pack(held)
+
+    def pack(held: list[tuple]) -> pa.RecordBatch:
+        hashes, docs_of, begin, span, texts = [np.concatenate(c) for c in zip(*held)]
+        sizes = span + WINDOW
+        at = np.cumsum(sizes) - sizes
+        content = SpanHasher(texts)(at, at + sizes)
+        order = np.lexsort((docs_of, content, hashes))
+        new = np.ones(len(order), bool)
+        new[1:] = (content[order][1:] != content[order][:-1]) | (hashes[order][1:] != hashes[order][:-1])
+        earliest = docs_of[order][np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else docs_of
+        known_repeats, order = order[docs_of[order] > earliest], order[new]
+        numbers, rows = (docs_of, begin.astype(np.int32), span.astype(np.uint8)), []
+        if len(known_repeats):
+            rows.append((int(content[known_repeats[0]] % np.uint64(buckets)), b"", *[c[known_repeats].tobytes() for c in numbers], b""))
+        edges = np.searchsorted(hashes[order] // np.uint64(2**64 // buckets + 1), np.arange(buckets + 1))
+        squeeze = zstandard.ZstdCompressor(level=1).compress
+        for b in np.flatnonzero(np.diff(edges)):
+            part = order[edges[b] : edges[b + 1]]
+            rows.append((int(b), *[c[part].tobytes() for c in (hashes, *numbers)], squeeze(texts[_spread(at[part], sizes[part])].tobytes())))
+        return pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 6, [pa.int64()] + [pa.binary()] * 5)], names=["bucket", "anchors", "docs", "starts", "spans", "texts"])
 
     kinds = "bucket long, anchors binary, docs binary, starts binary, spans binary, texts binary"
     return _squeezed(docs).join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(pick, kinds)
@@ -173,11 +189,11 @@ def _pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
 
 def _repeats(table: pa.Table) -> pa.Table:
     """Byte ranges (``doc_id``, ``start``, ``stop``) that an earlier document holds, from all pieces of a bucket."""
-    done, left = [], []
+    done, left, restore = [], [], zstandard.ZstdDecompressor().decompress
     for row in table.to_pylist():
         numbers = [np.frombuffer(row[name], kind).astype(np.int64) for name, kind in (("docs", np.int64), ("starts", np.int32), ("spans", np.uint8))]
         if row["anchors"]:
-            left.append((np.frombuffer(row["anchors"], np.uint64), *numbers, row["texts"]))
+            left.append((np.frombuffer(row["anchors"], np.uint64), *numbers, restore(row["texts"])))
         else:
             done.append(np.stack([numbers[0], numbers[1], numbers[1] + numbers[2] + WINDOW]))
     if left:
@@ -189,8 +205,7 @@ def _repeats(table: pa.Table) -> pa.Table:
         new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])
         turn = (np.cumsum(sizes[order]) // SLICE_BYTES)[np.flatnonzero(new)[np.cumsum(new) - 1]]
         for part in np.split(order, np.flatnonzero(np.diff(turn)) + 1):
-            piece = np.arange(sizes[part].sum()) + np.repeat(at[part] - np.cumsum(sizes[part]) + sizes[part], sizes[part])
-            done += _compare_pieces(hashes[part], docs[part], starts[part], spans[part], text[piece])
+            done += _compare_pieces(hashes[part], docs[part], starts[part], spans[part], text[_spread(at[part], sizes[part])])
     found = np.concatenate(done, axis=1)
     return pa.table({"doc_id": found[0], "start": found[1], "stop": found[2]})
 
@@ -214,7 +229,7 @@ def _compare_pieces(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, sp
     if len(mixed):
         sizes = spans[lead[mixed]] + WINDOW
         begins = np.cumsum(sizes) - sizes
-        joined = text[np.arange(sizes.sum()) + np.repeat(at[lead[mixed]] - begins, sizes)]
+        joined = text[_spread(at[lead[mixed]], sizes)]
         piece = np.repeat(np.arange(len(mixed)), sizes)
         place = np.arange(len(joined)) - begins[piece]
         suffixes = suffix_array(joined, WINDOW)
