@@ -26,12 +26,9 @@ def _col(c: Column | str) -> Column:
 def _floor_div(c: Column, d: int) -> Column:
     """Exact floor division of an integral column by a positive constant.
 
-    The remainder is taken off first, so the decimal quotient is a whole number and
-    nothing is rounded (a plain decimal division rounds to six places, which pushes
-    the last microsecond of a day into the next one).
+    Integer division cuts towards zero, so the remainder is taken off first.
     """
-    whole = c - F.pmod(c, F.lit(d))
-    return (whole.cast("decimal(38,0)") / F.lit(d).cast("decimal(38,0)")).cast("bigint")
+    return F.call_function("div", c - F.pmod(c, F.lit(d)), F.lit(d))
 
 
 def event_time_from_nanos(nanos: Column | str) -> Column:

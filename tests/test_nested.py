@@ -11,8 +11,8 @@ from tests.helpers import rows
 
 # Made-up interest records, including malformed lines.
 RECORDS = [
-    '{"id":"u1","InterestInfos":[{"interest":"spark","time":["190428","190429","1904230"],"isActive":true},{"interest":"hadoop","time":["190302","190320"],"isActive":false}]}',
-    '{"id":"u2","InterestInfos":[{"interest":"tensorflow","time":["190428","190429","1904230"],"isActive":true},{"interest":"pytorch","time":["190302","190420"],"isActive":true}]}',
+    '{"id":"u1","InterestInfos":[{"interest":"kites","time":["250304"],"isActive":true},{"interest":"chess","time":[],"isActive":false}]}',
+    '{"InterestInfos":[{"interest":"violin","isActive":true},{"isActive":true,"interest":"rowing","time":["2503071","250316"]},{"interest":"chess","isActive":false}],"id":"u2"}',
 ]
 EDGE = [
     '{"id":"a","x":1,"InterestInfos":[{"interest":"s","isActive":true},{"interest":"h"},{"isActive":true}]}',
@@ -58,16 +58,16 @@ def test_flatten_and_active_list(spark):
     assert [r.pos for r in flat.where("id = 'u1'").orderBy("pos").collect()] == [0, 1]
     lists = rows(nested.active_list(recs))
     assert lists == sorted(
-        [("u1", "spark"), ("u2", "tensorflow,pytorch"), ("a", "s,null"), ("a", "s,null"), ("c", None), ("d", "")], key=repr
+        [("u1", "kites"), ("u2", "violin,rowing"), ("a", "s,null"), ("a", "s,null"), ("c", None), ("d", "")], key=repr
     )
 
 
 def test_active_set_sorted_with_placeholder(spark):
     recs = nested.parse_json_valid(_lines(spark, RECORDS + RECORDS[:1]), INTEREST_SCHEMA)
     out = rows(nested.active_set(nested.flatten_nested(nested.roundtrip(recs))))
-    assert out == [("u1", ",spark"), ("u2", "pytorch,tensorflow")]
+    assert out == [("u1", ",kites"), ("u2", ",rowing,violin")]
     out2 = rows(nested.active_set(nested.flatten_nested(recs), placeholder=None))
-    assert out2 == [("u1", "spark"), ("u2", "pytorch,tensorflow")]
+    assert out2 == [("u1", "kites"), ("u2", "rowing,violin")]
 
 
 def test_roundtrip_is_exact(spark):
@@ -85,19 +85,19 @@ def test_rows_to_json_round_trip_doubles(spark):
 
 def test_popularity_and_range(spark):
     lines = RECORDS + [
-        '{"id":"u3","InterestInfos":[{"interest":"spark","time":["250305","250311","2503050"],"isActive":false},{"interest":"Spark","time":["250310","250229"],"isActive":true}]}'
+        '{"id":"u3","InterestInfos":[{"interest":"kites","time":["250305","250311","2503050"],"isActive":false},{"interest":"Kites","time":["250310","250229"],"isActive":true}]}'
     ]
     flat = nested.flatten_nested(nested.parse_json_valid(_lines(spark, lines), INTEREST_SCHEMA))
     pop = {r.interest: (r.elements, r.active_ids) for r in nested.interest_popularity(flat).collect()}
-    assert pop["spark"] == (2, 1) and pop["Spark"] == (1, 1) and pop["hadoop"] == (1, 0)
+    assert pop["kites"] == (2, 1) and pop["Kites"] == (1, 1) and pop["chess"] == (2, 0)
     rng = rows(nested.interest_activity_in_range(flat, "250305", "250310"))
-    assert rng == [("u3", 0, "spark", False, 1), ("u3", 1, "Spark", True, 1)]
+    assert rng == [("u3", 0, "kites", False, 1), ("u3", 1, "Kites", True, 1)]
 
 
 def test_parse_json_keeps_every_row(spark):
     out = nested.parse_json(_lines(spark, RECORDS + BAD), INTEREST_SCHEMA)
     assert out.count() == len(RECORDS) + len(BAD)
-    assert out.where("parsed.id = 'u1'").first().parsed.InterestInfos[0].interest == "spark"
+    assert out.where("parsed.id = 'u1'").first().parsed.InterestInfos[0].interest == "kites"
 
 
 def _strict_valid(line):
