@@ -144,10 +144,15 @@ def with_strict_json(df: DataFrame, text: Column | str, schema: T.StructType, ou
     projection, so the checks and the record do not parse the text again.
     """
     c = F.col(text) if isinstance(text, str) else text
-    shadow = T.StructType(list(_shadow(schema).fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
-    staged = df.withColumn("__json", F.from_json(c, shadow, STRICT_JSON_OPTIONS))
-    parsed = F.col("__json")
-    ok = parsed.isNotNull() & parsed.getField(CORRUPT_FIELD).isNull() & c.rlike(r"\}\s*$")
+    # Both parsers stop after the first value. So the text is read as the only element
+    # of an array, followed by a mark that it cannot hold itself.
+    mark = F.hex(F.xxhash64(c))
+    wrapped = F.concat(F.lit('{"r":['), c, F.lit('],"end":"'), mark, F.lit('"}'))
+    outer = T.StructType([T.StructField("r", T.ArrayType(_shadow(schema))), T.StructField("end", T.StringType()), T.StructField(CORRUPT_FIELD, T.StringType())])
+    staged = df.withColumn("__json", F.from_json(wrapped, outer, STRICT_JSON_OPTIONS))
+    whole = F.col("__json")
+    parsed = F.get(whole.getField("r"), F.lit(0))
+    ok = whole.getField(CORRUPT_FIELD).isNull() & (F.size(whole.getField("r")) == 1) & parsed.isNotNull() & (whole.getField("end") == mark)
     shape = _shape_ok(parsed, schema)
     if shape is not None:
         ok = ok & shape

@@ -35,6 +35,11 @@ BAD = [
     '{"id":"l","InterestInfos":[{"time":[190428]}]}',
     '{"id":"m","InterestInfos":[],"n":NaN}',
     '{"id":"n"} trailing',
+    '{"id":"o"} trailing}',
+    '{"id":"p"}}',
+    '{"id":"q"}{"id":"r"}',
+    '{"id":"s"},{"id":"t"}',
+    '{"id":"u"}],"end":"x"}',
     None,
 ]
 
