@@ -33,7 +33,7 @@ ALPHABETS = [
     "àáâãäåèéêëìíîïòóôõöùúûü", "ÀÁÂÃÄÅÈÉÊËÌÍÎÏÒÓÔÕÖÙÚÛÜ", "çñ", "ÇÑ",
     "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
     "аеёиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕЁИОУЫЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ",
-]
+]
 ALPHABET_OF = {c: alphabet for alphabet in ALPHABETS for c in alphabet}
 HEX = "0123456789abcdef"
 KEY_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
@@ -54,7 +54,7 @@ PATTERNS = [
     ("address", ".", re.compile(r"(?<![\w.])((?:\d{1,3}\.){3}\d{1,3})(?!\.?\w)")),
     ("hash", None, re.compile(r"\b([0-9a-f]{32,128})\b")),
     ("name", None, re.compile(rf"\b(?:{TITLES})\.?[ \t]((?:[^\W\d_a-z][^\W\d_A-Z]+)(?:[ -][^\W\d_a-z][^\W\d_A-Z]+){{0,2}})")),
-]
+]
 DIGITS = re.compile(r"\d[\d .()-]{5,}\d|[0-9a-f]{32}")
 TITLED = re.compile(rf"\b(?:{TITLES})\b")
 
