@@ -7,9 +7,12 @@ checkpoint location so a restart resumes where the last committed batch ended.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.operators.records import shape_records
@@ -62,17 +65,65 @@ def write_jdbc(
     url: str | None = None,
     dbtable: str | None = None,
     mode: str = "append",
+    key: list[str] | None = None,
+    checkpoint: str | None = None,
+    trigger: dict | None = None,
     **options: str,
-) -> None:
-    """Write a table to a database table; ``url`` and ``dbtable`` are checked first.
+) -> StreamingQuery | None:
+    """Write a table or a stream to a database table; ``url`` and ``dbtable`` are checked first.
 
     Pass ``createTableColumnTypes`` (for example ``"name VARCHAR(200)"``) to pick
     text types when Spark creates the table. Each task writes its own rows
     through its own connection.
+
+    A stream needs ``key`` columns and a checkpoint: each micro-batch goes
+    through :func:`insert_by_key`, so a replayed one adds nothing.
     """
     opts = {"url": url, "dbtable": dbtable, **options}
     require(opts, ["url", "dbtable"], "jdbc sink")
+    if df.isStreaming:
+        require({"key": key, "checkpoint": checkpoint}, ["key", "checkpoint"], "jdbc stream sink")
+        w = df.writeStream.option("checkpointLocation", checkpoint)
+        return _trigger(w.foreachBatch(lambda batch, _: insert_by_key(batch, url, dbtable, key, **options)), trigger).start()
     df.write.format("jdbc").mode(mode).options(**{k: str(v) for k, v in opts.items()}).save()
+    return None
+
+
+def insert_by_key(df: DataFrame, url: str, dbtable: str, key: list[str], **options: str) -> None:
+    """Add the rows whose ``key`` the database table does not hold yet.
+
+    The target is created with ``key`` as its primary key if it is missing. The rows
+    are loaded in parallel into a table of their own, which one INSERT inside the
+    database then merges; no key is read back. Rows repeated in ``df`` count once,
+    and key columns must not be null. Any database error is raised.
+    """
+    spark = df.sparkSession
+    fields = [T.StructField(f.name, f.dataType, f.nullable and f.name not in key) for f in df.schema]
+    write_jdbc(spark.createDataFrame([], T.StructType(fields)), url, dbtable, mode="ignore", **options)
+    jvm = spark.sparkContext._jvm
+    dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    settings = jvm.PythonUtils.toScalaMap({k: str(v) for k, v in options.items()})
+    connect = dialect.createConnectionFactory(jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(url, dbtable, settings))
+    incoming = f"{dbtable}_{uuid.uuid4().hex[:8]}"
+    columns = ", ".join(dialect.quoteIdentifier(c) for c in df.columns)
+    keys = [dialect.quoteIdentifier(c) for c in key]
+    same = " AND ".join(f"t.{c} = s.{c}" for c in keys)
+    connection = connect.apply(-1)
+    try:
+        statement = connection.createStatement()
+        schema, _, name = dbtable.rpartition(".")
+        names = {(cased(schema) or None, cased(name)) for cased in (str, str.upper, str.lower)}
+        if not any(connection.getMetaData().getPrimaryKeys(None, s, n).next() for s, n in names):
+            statement.execute(f"ALTER TABLE {dbtable} ADD PRIMARY KEY ({', '.join(keys)})")
+        write_jdbc(df.dropDuplicates(key), url, incoming, mode="errorifexists", **options)
+        try:
+            statement.execute(
+                f"INSERT INTO {dbtable} ({columns}) SELECT {columns} FROM {incoming} s WHERE NOT EXISTS (SELECT 1 FROM {dbtable} t WHERE {same})"
+            )
+        finally:
+            statement.execute(f"DROP TABLE {incoming}")
+    finally:
+        connection.close()
 
 
 def check_kafka_sink_options(options: dict[str, str]) -> None:
@@ -109,39 +160,43 @@ def publish_snapshot(
     checkpoint: str,
     trigger: dict | None = None,
     query_name: str | None = None,
-    keep_snapshots: int = 3,
+    keep_seconds: float = 600,
 ) -> StreamingQuery:
     """Keep the whole result of an aggregating stream queryable by SQL as ``table``.
 
     Complete mode re-emits every group on each trigger. Each micro-batch writes
-    its snapshot to its own folder ``<path>/batch=<id>`` (a shared folder), then
+    its snapshot to a folder of its own below ``path`` (a shared folder), then
     points the persistent view ``table`` at it. A reader in any session resolves
-    the view when it runs, so it always sees one whole snapshot, never a
-    half-written one or a stale file listing. Replaying a batch after a failure
-    rewrites the same folder with the same rows.
-
-    Only the newest ``keep_snapshots`` folders written by this query in this run
-    are kept (a reader that resolved an older view may still be reading the
-    one before); older folders it wrote are removed, so a 1-second trigger does
-    not pile up a full copy of the result every second. Folders left by an
-    earlier run are not touched.
+    the view when it runs, so it always sees one whole snapshot. A batch replayed
+    after a failure writes a new folder and leaves the one being read alone.
+
+    A restart first points the view at the newest whole snapshot of ``path``, so
+    the table answers at once, even with a new catalog and no new input.
+
+    A snapshot is removed once a newer one has replaced it for ``keep_seconds``;
+    set this above the longest read. Folders of earlier runs are never removed.
     """
     require({"table": table, "path": path, "checkpoint": checkpoint}, ["table", "path", "checkpoint"], "snapshot sink")
-    if keep_snapshots < 1:
-        raise ValueError("keep_snapshots must be at least 1")
-    base = path.rstrip("/")
-    written: list[str] = []
+    if keep_seconds < 0:
+        raise ValueError("keep_seconds must not be negative")
+    base, run = path.rstrip("/"), uuid.uuid4().hex[:8]
+    current: list[str] = []
+    replaced: list[tuple[float, str]] = []
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        target = f"{base}/batch={epoch_id}"
+        target = f"{base}/batch={epoch_id}-{run}"
         batch.write.mode("overwrite").parquet(target)
-        spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT * FROM parquet.`{target}`")
-        if target not in written:
-            written.append(target)
-        while len(written) > keep_snapshots:
-            _remove_folder(spark, written.pop(0))
-
+        _show_snapshot(spark, table, target)
+        now = time.monotonic()
+        replaced.extend((now, folder) for folder in current if folder != target)
+        current[:] = [target]
+        while replaced and now - replaced[0][0] >= keep_seconds:
+            _remove_folder(spark, replaced.pop(0)[1])
+
+    newest = _newest_snapshot(df.sparkSession, base)
+    if newest:
+        _show_snapshot(df.sparkSession, table, newest)
     w = (
         df.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
@@ -151,19 +206,31 @@ def publish_snapshot(
     return _trigger(w, trigger).start()
 
 
+def _show_snapshot(spark: SparkSession, table: str, folder: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW `{table}` AS SELECT * FROM parquet.`{folder}`")
+
+
+def _newest_snapshot(spark: SparkSession, base: str) -> str | None:
+    """The snapshot folder below ``base`` that was completed last, if there is one."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/batch=*/_SUCCESS")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    done = max(files or [], key=lambda f: f.getModificationTime(), default=None)
+    return done and done.getPath().getParent().toString()
+
+
 def _remove_folder(spark: SparkSession, folder: str) -> None:
     """Delete ``folder`` through the Hadoop file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(folder)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def write(df: DataFrame, kind: str, **options) -> StreamingQuery | None:
-    """Dispatch to the writer for ``kind`` (``file``, ``jdbc`` or ``kafka``)."""
+    """Dispatch to the writer for ``kind`` (``file``, ``jdbc``, ``kafka`` or ``snapshot``)."""
     writers: dict[str, Callable[..., StreamingQuery | None]] = {
         "file": write_files,
         "jdbc": write_jdbc,
         "kafka": write_kafka,
+        "snapshot": publish_snapshot,
     }
     if kind not in writers:
         raise ValueError(f"unknown sink type {kind!r}; expected one of {sorted(writers)}")

@@ -28,6 +28,38 @@ def test_sql_step_restores_views(spark):
     assert not [t for t in spark.catalog.listTables() if t.name == "bins"]
 
 
+def test_sql_step_restores_a_view_whose_name_differs_in_case(spark):
+    spark.createDataFrame([(1,)], "a int").createOrReplaceTempView("Marks")
+    sql_step(spark, {"marks": spark.range(3)}, "SELECT * FROM marks")
+    assert spark.table("Marks").columns == ["a"]
+
+
+def test_sink_takes_one_input():
+    sources = [{"name": n, "type": "file", "options": {"paths": "/x"}} for n in "ab"]
+    for inputs in ([], ["a", "b"]):
+        with pytest.raises(ValueError, match="exactly one input"):
+            check_job({"sources": sources, "sinks": [{"name": "o", "type": "file", "inputs": inputs, "options": {"path": "/y"}}]})
+
+
+def test_configured_stream_publishes_a_running_count(spark, tmp):
+    spark.createDataFrame([("sit",), ("walk",), ("sit",)], "gt string").write.json(f"{tmp}/in")
+    job = {
+        "sources": [{"name": "readings", "type": "file_stream", "options": {"path": f"{tmp}/in", "schema": "gt string"}}],
+        "steps": [{"name": "counts", "type": "sql", "inputs": ["readings"], "options": {"sql": "SELECT gt, count(*) AS n FROM readings GROUP BY gt"}}],
+        "sinks": [
+            {
+                "name": "table",
+                "type": "snapshot",
+                "inputs": ["counts"],
+                "options": {"table": "job_counts", "path": f"{tmp}/t", "checkpointLocation": f"{tmp}/ck", "trigger": {"availableNow": True}},
+            }
+        ],
+    }
+    for query in run_pipeline(spark, job)["_queries"]:
+        query.awaitTermination()
+    assert rows(spark.table("job_counts")) == [("sit", 2), ("walk", 1)]
+
+
 def test_sql_step_requires_sql(spark):
     with pytest.raises(ValueError):
         sql_step(spark, {}, None)

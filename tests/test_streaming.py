@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.jsonschema import READING_SCHEMA
 from tallyspark.sinks import publish_snapshot
 from tallyspark.sources.files import stream_files
+from tallyspark.sources.jdbc import read_jdbc
 from tallyspark.streaming import jobs
 from tests.helpers import rows
 
@@ -20,10 +22,11 @@ def _ns(minute: int) -> int:
 
 
 def _write(folder: str, name: str, events) -> None:
+    """Made-up records that serve both the reading streams and the report stream."""
     os.makedirs(folder, exist_ok=True)
     with open(os.path.join(folder, name), "w") as f:
         for label, minute in events:
-            rec = {"Creation_Time": _ns(minute), "Device": "d", "Index": minute, "Arrival_Time": 1}
+            rec = {"Creation_Time": _ns(minute), "Device": "d", "Index": minute, "Arrival_Time": 1, "teacher": "t", "report": "a happy day"}
             if label is not None:
                 rec["gt"] = label
             f.write(json.dumps(rec) + "\n")
@@ -115,23 +118,70 @@ def test_watermark_drops_late_rows_and_emits_closed_windows_once(spark, tmp):
     _write(src, "f0.json", [("walk", 0), ("walk", 5), ("walk", 130)])
     _write(src, "f1.json", [("walk", 75), ("walk", 131)])
     _write(src, "f2.json", [("walk", 20), ("walk", 200)])
-    q = jobs.watermarked_window_count_stream(spark, src, READING_SCHEMA, f"{tmp}/out", f"{tmp}/ck", delay="1 hour", trigger=ONCE)
+    q = jobs.watermarked_window_count_stream(spark, src, READING_SCHEMA, f"{tmp}/out", f"{tmp}/ck", delay="1 hour", trigger=ONCE, max_files_per_trigger=1)
     _run(q)
     t = lambda m: (DAY + dt.timedelta(minutes=m)).replace(tzinfo=None)
     got = rows(spark.read.parquet(f"{tmp}/out"))
     assert got == sorted([(t(0), t(10), 2), (t(70), t(80), 1), (t(130), t(140), 2)], key=repr)
 
 
-def test_snapshot_keeps_only_the_newest_folders(spark, tmp):
+def test_snapshots_are_removed_by_age(spark, tmp):
     src = f"{tmp}/in"
     for i in range(4):
         _write(src, f"f{i}.json", [("walk", i), ("sit", 10 + i)])
     counts = jobs.running_label_count(stream_files(spark, src, READING_SCHEMA, "json", 1))
-    _run(publish_snapshot(counts, "test_kept", f"{tmp}/snap", f"{tmp}/ck", trigger=ONCE, keep_snapshots=2))
-    assert sorted(os.listdir(f"{tmp}/snap")) == ["batch=2", "batch=3"]
-    assert rows(spark.table("test_kept")) == [("sit", 4), ("walk", 4)]
-
-
-def test_snapshot_needs_at_least_one_kept_folder(spark, tmp):
+    _run(publish_snapshot(counts, "test_kept", f"{tmp}/snap", f"{tmp}/ck", trigger=ONCE))
+    assert len(os.listdir(f"{tmp}/snap")) == 4
+    _run(publish_snapshot(counts, "test_last", f"{tmp}/last", f"{tmp}/ck2", trigger=ONCE, keep_seconds=0))
+    assert [f.split("-")[0] for f in os.listdir(f"{tmp}/last")] == ["batch=3"]
+    assert rows(spark.table("test_kept")) == rows(spark.table("test_last")) == [("sit", 4), ("walk", 4)]
     with pytest.raises(ValueError):
-        publish_snapshot(spark.range(1), "test_none_kept", f"{tmp}/snap", f"{tmp}/ck", keep_snapshots=0)
+        publish_snapshot(counts, "test_none_kept", f"{tmp}/snap", f"{tmp}/ck3", keep_seconds=-1)
+
+
+REPORTS = "teacher STRING, report STRING"
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        lambda spark, src, at, table: jobs.activity_count_stream(spark, src, READING_SCHEMA, *at, table, trigger=ONCE),
+        lambda spark, src, at, table: jobs.window_count_stream(spark, src, READING_SCHEMA, *at, table, trigger=ONCE),
+        lambda spark, src, at, table: jobs.window_count_stream(spark, src, READING_SCHEMA, *at, table, slide="5 minutes", trigger=ONCE),
+        lambda spark, src, at, table: jobs.window_count_stream(spark, src, READING_SCHEMA, *at, table, by=["Device"], trigger=ONCE),
+        lambda spark, src, at, table: jobs.line_word_count_stream(spark, src, *at, table, trigger=ONCE),
+        lambda spark, src, at, table: jobs.report_metrics_stream(spark, src, REPORTS, *at, table, trigger=ONCE),
+    ],
+    ids=["labels", "tumbling", "sliding", "devices", "words", "reports"],
+)
+def test_table_answers_after_a_restart_without_new_files(spark, tmp, start):
+    _write(f"{tmp}/in", "f1.json", FILES[0])
+    at = (f"{tmp}/table", f"{tmp}/ck")
+    _run(start(spark, f"{tmp}/in", at, "test_restart"))
+    before = rows(spark.table("test_restart"))
+    spark.sql("DROP VIEW test_restart")
+    _run(start(spark, f"{tmp}/in", at, "test_restart"))
+    assert before and rows(spark.table("test_restart")) == before
+
+
+def test_replayed_broker_records_add_nothing_to_the_database(spark, tmp):
+    # Made-up broker records; a second checkpoint replays all of them.
+    good = b'{"Creation_Time":1741521600000001999,"Device":"d","Index":1,"gt":"sit","x":1}'
+    data = [(b"d", good, "t", 0, 1), (b"d", good, "t", 0, 1), (b"d", good, "t", 1, 1), (b"d", b'{"x":1', "t", 0, 2)]
+    df = spark.createDataFrame(data, "key binary, value binary, topic string, partition int, offset long")
+    df = df.withColumn("timestamp", F.timestamp_micros("offset")).withColumn("timestampType", F.lit(0))
+    df.write.parquet(f"{tmp}/broker")
+    stream = spark.readStream.schema(df.schema).parquet(f"{tmp}/broker")
+    url = f"jdbc:derby:memory:replay{uuid.uuid4().hex[:8]};create=true"
+    for checkpoint in ("ck1", "ck2"):
+        _run(jobs.broker_to_jdbc_stream(stream, url, "READINGS", f"{tmp}/{checkpoint}", trigger=ONCE))
+        stored = read_jdbc(spark, url, "READINGS")
+        assert rows(stored.select("topic", "partition", "offset", "gt")) == [("t", 0, 1, "sit"), ("t", 1, 1, "sit")]
+    with pytest.raises(Exception, match="(?i)duplicate key"):
+        stored.write.format("jdbc").options(url=url, dbtable="READINGS").mode("append").save()
+
+
+def test_topic_job_checks_its_options_first(spark, tmp):
+    source = {"kafka.bootstrap.servers": "host:9092", "subscribe": "in"}
+    with pytest.raises(ValueError, match="topic"):
+        jobs.topic_to_topic_stream(spark, source, {"kafka.bootstrap.servers": "host:9092"}, f"{tmp}/ck")
