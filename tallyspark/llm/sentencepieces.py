@@ -6,8 +6,9 @@ only a window of positions: a piece can begin no further back than the longest
 piece is long. As soon as the best paths to all positions of the window run
 through one boundary, the pieces before it are final and are committed.
 
-No piece crosses from a word into the space after it, so every path converges
-there too, and words seen before are taken from a bounded cache.
+No piece crosses from a word into the space or line feed after it, so every path
+converges there too. Words seen before are taken from a bounded cache, and the new words of a
+slice of texts are searched side by side, one position of all words at a time.
 """
 
 from __future__ import annotations
@@ -15,17 +16,32 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.llm.tables import documents
-from tallyspark.llm.textbytes import list_array, slices
+from tallyspark.llm.textbytes import list_array, mix, slices
 
 MARK = "▁"  # stands for a space in pieces
-WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n+")
 CACHED_WORDS = 400_000
+SHORT_WORD = 40  # characters up to which a word is cached and searched beside others
+SIDE_BY_SIDE = 20_000  # words searched at a time
+
+
+KEY_POWERS = np.multiply.accumulate(np.array([1] + [0x9E3779B97F4A7C15] * 64, np.uint64))
+
+
+def _prefix_keys(words: list[str], longest: int) -> np.ndarray:
+    """64-bit keys of the first 0, 1, ... ``longest`` characters of each word, one column per word."""
+    codes = np.array(words, f"U{longest}").view(np.uint32).reshape(len(words), longest)
+    keys = np.zeros((longest + 1, len(words)), np.uint64)
+    for i in range(longest):
+        keys[i + 1] = keys[i] * KEY_POWERS[1] + mix(codes[:, i].astype(np.uint64))
+    return keys
 
 
 class PieceEncoder:
@@ -41,7 +57,8 @@ class PieceEncoder:
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         self.longest = max(map(len, self.pieces))
         self.unknown = min(score for score, _ in self.pieces.values()) - 10
-        self.by_word = not any(MARK in piece.lstrip(MARK) for piece in self.pieces)
+        self.by_word = not any(MARK in piece.lstrip(MARK) or "\n" in piece for piece in self.pieces)
+        self.by_length = [self._table([p for p in self.pieces if len(p) == n]) for n in range(1, self.longest + 1)]
         self.cache: dict[str, list[int]] = {}
         self.text_of = [b""] * len(ids)
         for piece, (_, i) in self.pieces.items():
@@ -90,25 +107,56 @@ class PieceEncoder:
             end = begin
         return found[::-1]
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a whole text; an empty one has none."""
-        if not text:
-            return []
-        marked = MARK + text.replace(" ", MARK)
+    def _table(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys of pieces of one length in order, with their scores and ids."""
+        if not pieces:
+            return np.zeros(1, np.uint64), np.full(1, -np.inf), np.zeros(1, np.int32)
+        keys = _prefix_keys(pieces, len(pieces[0]))[-1]
+        order = np.argsort(keys)
+        scores, ids = zip(*map(self.pieces.__getitem__, pieces))
+        return keys[order], np.array(scores)[order], np.array(ids, np.int32)[order]
+
+    def segment_words(self, words: list[str]) -> list[list[int]]:
+        """What ``segment`` gives for each of some short words, the longest word first."""
+        length = np.array([len(word) for word in words])
+        prefix = _prefix_keys(words, length[0])
+        scores = np.zeros(prefix.shape)
+        size, piece = np.zeros(prefix.shape, np.int64), np.full(prefix.shape, -1, np.int32)
+        for end in range(1, length[0] + 1):
+            n = np.searchsorted(-length, -end, side="right")
+            best = np.full(n, -np.inf)
+            for span in range(min(end, self.longest), 0, -1):
+                keys, score, ids = self.by_length[span - 1]
+                wanted = prefix[end, :n] - prefix[end - span, :n] * KEY_POWERS[span]
+                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                found = np.flatnonzero(keys[at] == wanted)
+                total = scores[end - span, found] + score[at[found]]
+                better = total > best[found]
+                found, total = found[better], total[better]
+                best[found], size[end, found], piece[end, found] = total, span, ids[at[found]]
+            scores[end, :n] = best
+        ids, place, every = np.full(prefix.shape, -1, np.int32), length.copy(), np.arange(len(words))
+        for step in range(length[0]):
+            ids[length[0] - 1 - step] = piece[place, every]
+            place -= size[place, every]
+        whole = np.isfinite(scores[length, every])
+        flat, ends = ids.T[ids.T >= 0].tolist(), np.cumsum((ids >= 0).sum(axis=0)).tolist()
+        return [flat[a:b] if known else self.segment(word) for word, known, a, b in zip(words, whole.tolist(), [0, *ends], ends)]
+
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        """Ids of whole texts; an empty one has none."""
+        marked = [MARK + text.replace(" ", MARK) if text else "" for text in texts]
         if not self.by_word:
-            return self.segment(marked)
-        ids: list[int] = []
+            return [self.segment(text) for text in marked]
         cache = self.cache
-        for word in WORD.findall(marked):
-            known = cache.get(word)
-            if known is None:
-                known = self.segment(word)
-                if len(word) <= 40:
-                    if len(cache) >= CACHED_WORDS:
-                        cache.clear()
-                    cache[word] = known
-            ids += known
-        return ids
+        if len(cache) >= CACHED_WORDS:
+            cache.clear()
+        words = [WORD.findall(text) for text in marked]
+        new = sorted({word for found in words for word in found if word not in cache and len(word) <= SHORT_WORD}, key=len, reverse=True)
+        for start in range(0, len(new), SIDE_BY_SIDE):
+            part = new[start : start + SIDE_BY_SIDE]
+            cache.update(zip(part, self.segment_words(part)))
+        return [[i for word in found for i in (cache[word] if len(word) <= SHORT_WORD else self.segment(word))] for found in words]
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids. The mark itself comes back as a space, all else as it was."""
@@ -136,10 +184,10 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         model = encoder(model_file)
         for batch in slices(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            found = [np.array(model.encode(t), np.int32) for t in texts]
-            restored = [model.decode(ids.tolist()) == t for ids, t in zip(found, texts)]
+            found = model.encode_all(texts)
+            restored = [model.decode(ids) == t for ids, t in zip(found, texts)]
             ends = np.concatenate([[0], np.cumsum([len(ids) for ids in found])])
-            yield pa.record_batch([batch.column("doc_id"), list_array(np.concatenate(found), ends), pa.array(restored)], names=["doc_id", "ids", "restored"])
+            yield pa.record_batch([batch.column("doc_id"), list_array(np.fromiter(chain.from_iterable(found), np.int32, ends[-1]), ends), pa.array(restored)], names=["doc_id", "ids", "restored"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>, restored boolean")
 
