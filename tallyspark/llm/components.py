@@ -11,23 +11,24 @@ from tallyspark.llm.tables import stored
 def components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected edges (``a``, ``b``) with the smallest node it reaches, as ``component``.
 
-    Alternates two steps until nothing changes: every node points its larger
-    neighbours, then its smaller ones, to the smallest neighbour. Both are a grouped
-    minimum joined back, so a node with many links is never gathered in one
-    task, and the number of rounds grows with the logarithm of the longest path.
-    A self-loop keeps a node without other links.
+    Alternates two steps until every component is a star around its smallest node:
+    every node points its larger neighbours, then its smaller ones, to the smallest
+    neighbour. Both are a grouped minimum joined back, so a node with many links is
+    never gathered in one task, and the number of rounds grows with the logarithm of
+    the longest path. An edge from a node to itself does not count.
     """
-    links = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
+    links = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    while not _only_stars(links):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-        links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(links.where("a = b")).distinct()
+        links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         joined = links.join(least, "a")
         links = stored(joined.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b").union(joined.select("a", "least")).distinct(), "links")
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether each node either has one smaller neighbour and no larger one, or larger ones only."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).union(links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above")).where("below + above > 1 and below > 0").isEmpty()

@@ -235,9 +235,15 @@ def linked_sets(docs: DataFrame, rows: DataFrame, width: int = WIDTH, percent: i
     if crowded.isEmpty():
         return components(links)
     crowds = components(crowded).select(F.col("node").alias("owner"), F.col("component").alias("crowd"))
-    labels = components(links.union(crowded.selectExpr("a", "a")).union(crowded.selectExpr("b", "b")))
-    labelled = sets.join(crowds, "owner").join(labels.select(F.col("node").alias("owner"), F.col("component").alias("label")), "owner")
-    return components(links.union(_links_in_crowds(stored(labelled, "crowds"), percent)))
+    labels = components(links)
+    labelled = sets.join(crowds, "owner").join(labels.select(F.col("node").alias("owner"), F.col("component").alias("label")), "owner", "left")
+    labelled = stored(labelled.withColumn("label", F.coalesce("label", "owner")), "crowds")
+    across = stored(_links_in_crowds(labelled, percent), "crowd-links")
+    if across.isEmpty():
+        return labels
+    merged = components(across)
+    joined = labels.join(merged.select(F.col("node").alias("component"), F.col("component").alias("merged")), "component", "left")
+    return joined.select("node", F.coalesce("merged", "component").alias("component")).union(merged.join(labels, "node", "left_anti"))
 
 
 def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
