@@ -14,7 +14,7 @@ import zlib
 import numpy as np
 import pytest
 
-from tallyspark.llm import fingerprints, jaccard_join, packing, passages, quality, repeats, sentencepieces, surrogates, toxicity, vector_search
+from tallyspark.llm import components, fingerprints, jaccard_join, packing, passages, quality, repeats, sentencepieces, surrogates, toxicity, vector_search
 
 WORDS = "amber birch cedar delta ember fjord grove heron islet jetty knoll larch maple north ocean pearl quill river stone tidal umber vivid willow xenon yacht zephyr".split()
 
@@ -64,6 +64,13 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert got == {i: (len(sets[i]), found[i]) for i in sets}
 
 
+def test_components_of_paths_stars_and_loops(spark):
+    path = random.Random(5).sample(range(100), 60)
+    edges = [*zip(path, path[1:]), *((200, i) for i in range(201, 230)), (300, 300), (401, 400), (401, 400)]
+    got = {r.node: r.component for r in components.components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert got == dict.fromkeys(path, min(path)) | dict.fromkeys(range(200, 230), 200) | {400: 400, 401: 400}
+
+
 def test_repeated_bytes_equal_brute_force(docs, texts):
     seen, want = set(), {}
     for i, text in sorted(texts.items()):
@@ -107,6 +114,8 @@ def test_pieces_round_trip_and_score_best(spark, docs, texts):
     for end in range(1, len(text) + 1):
         best[end] = max(best[b] + model.pieces.get(text[b:end], (-1e18, 0))[0] for b in range(max(0, end - model.longest), end))
     assert sum(score[i] for i in model.segment(text)) == best[-1]
+    words = sorted([*WORDS, "▁naïve", "▁漢字", "😀a", "\t", "▁", "a" * 40], key=len, reverse=True)
+    assert model.segment_words(words) == [model.segment(word) for word in words]
 
 
 def test_packing_places_every_id_once(docs, texts):
