@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "tallyspark", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with the settings these jobs assume: UTC time, AQE on, no web UI."""
+    """A session with the settings these jobs assume: UTC time, AQE on, stream state on disk, no web UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -18,6 +18,8 @@ def build_session(app_name: str = "tallyspark", master: str | None = None, **con
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Running counts and dedup streams keep every key; RocksDB holds them on disk.
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # Checkpointed intermediates (key sizes, sketch cuts, local sessions) are
         # removed once nothing refers to them any more.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
