@@ -139,8 +139,10 @@ def _restored(column: pa.Array) -> pa.Array:
 def _pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """Pieces of text around shared anchors, packed per bucket of anchors.
 
-    Of equal pieces in a slice only the earliest is sent there. The others are
-    repeats already and travel in blocks without anchors, spread over all buckets.
+    Of equal pieces in a slice only one of the earliest document is sent there, with
+    the places of its ``twins``, the same text again in that document. Those of later
+    documents are repeats already and travel in blocks without anchors, spread over
+    all buckets.
     """
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -172,48 +174,62 @@ def _pieces(docs: DataFrame, shared: DataFrame) -> DataFrame:
         new = np.ones(len(order), bool)
         new[1:] = (content[order][1:] != content[order][:-1]) | (hashes[order][1:] != hashes[order][:-1])
         earliest = docs_of[order][np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else docs_of
+        twins = np.flatnonzero(~new & (docs_of[order] == earliest)) if len(order) else order
+        twins, lead = order[twins], (np.cumsum(new) - 1)[twins]
         known_repeats, order = order[docs_of[order] > earliest], order[new]
         numbers, rows = (docs_of, begin.astype(np.int32), span.astype(np.uint8)), []
         if len(known_repeats):
-            rows.append((int(content[known_repeats[0]] % np.uint64(buckets)), b"", *[c[known_repeats].tobytes() for c in numbers], b""))
+            rows.append((int(content[known_repeats[0]] % np.uint64(buckets)), b"", *[c[known_repeats].tobytes() for c in numbers], b"", b"", b""))
         edges = np.searchsorted(hashes[order] // np.uint64(2**64 // buckets + 1), np.arange(buckets + 1))
         squeeze = zstandard.ZstdCompressor(level=1).compress
         for b in np.flatnonzero(np.diff(edges)):
             part = order[edges[b] : edges[b + 1]]
-            rows.append((int(b), *[c[part].tobytes() for c in (hashes, *numbers)], squeeze(texts[_spread(at[part], sizes[part])].tobytes())))
-        return pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 6, [pa.int64()] + [pa.binary()] * 5)], names=["bucket", "anchors", "docs", "starts", "spans", "texts"])
+            low, high = np.searchsorted(lead, edges[b : b + 2])
+            again = (lead[low:high] - edges[b]).astype(np.int32).tobytes(), numbers[1][twins[low:high]].tobytes()
+            rows.append((int(b), *[c[part].tobytes() for c in (hashes, *numbers)], squeeze(texts[_spread(at[part], sizes[part])].tobytes()), *again))
+        return pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 8, [pa.int64()] + [pa.binary()] * 7)], names=["bucket", "anchors", "docs", "starts", "spans", "texts", "twins", "twin_starts"])
 
-    kinds = "bucket long, anchors binary, docs binary, starts binary, spans binary, texts binary"
+    kinds = "bucket long, anchors binary, docs binary, starts binary, spans binary, texts binary, twins binary, twin_starts binary"
     return _squeezed(docs).join(shared, "doc_id").select("doc_id", "text", "shared").mapInArrow(pick, kinds)
 
 
 def _repeats(table: pa.Table) -> pa.Table:
     """Byte ranges (``doc_id``, ``start``, ``stop``) that an earlier document holds, from all pieces of a bucket."""
-    done, left, restore = [], [], zstandard.ZstdDecompressor().decompress
+    done, left, restore, n = [], [], zstandard.ZstdDecompressor().decompress, 0
     for row in table.to_pylist():
         numbers = [np.frombuffer(row[name], kind).astype(np.int64) for name, kind in (("docs", np.int64), ("starts", np.int32), ("spans", np.uint8))]
         if row["anchors"]:
-            left.append((np.frombuffer(row["anchors"], np.uint64), *numbers, restore(row["texts"])))
+            twins, twin_starts = (np.frombuffer(row[name], np.int32).astype(np.int64) for name in ("twins", "twin_starts"))
+            left.append((np.frombuffer(row["anchors"], np.uint64), *numbers, twins + n, twin_starts, restore(row["texts"])))
+            n += len(numbers[0])
         else:
             done.append(np.stack([numbers[0], numbers[1], numbers[1] + numbers[2] + WINDOW]))
     if left:
         *columns, texts = zip(*left)
-        hashes, docs, starts, spans = [np.concatenate(c) for c in columns]
+        hashes, docs, starts, spans, twins, twin_starts = [np.concatenate(c) for c in columns]
         text, sizes = np.frombuffer(b"".join(texts), np.uint8), spans + WINDOW
         at, order = np.cumsum(sizes) - sizes, np.argsort(hashes, kind="stable")
+        held = np.bincount(twins, minlength=n)
+        first = np.cumsum(held) - held
         # A few anchors at a time, so that memory does not grow with the bucket.
         new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])
         turn = (np.cumsum(sizes[order]) // SLICE_BYTES)[np.flatnonzero(new)[np.cumsum(new) - 1]]
         for part in np.split(order, np.flatnonzero(np.diff(turn)) + 1):
-            done += _compare_pieces(hashes[part], docs[part], starts[part], spans[part], text[_spread(at[part], sizes[part])])
+            again = np.repeat(np.arange(len(part)), held[part]), twin_starts[_spread(first[part], held[part])]
+            done += _compare_pieces(hashes[part], docs[part], starts[part], spans[part], text[_spread(at[part], sizes[part])], *again)
     found = np.concatenate(done, axis=1)
     return pa.table({"doc_id": found[0], "start": found[1], "stop": found[2]})
 
 
-def _compare_pieces(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, spans: np.ndarray, text: np.ndarray) -> list[np.ndarray]:
-    """Ranges (document, start, stop) repeated among pieces; ``text`` holds the pieces one after another."""
+def _compare_pieces(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, spans: np.ndarray, text: np.ndarray, twins: np.ndarray, twin_starts: np.ndarray) -> list[np.ndarray]:
+    """Ranges (document, start, stop) repeated among pieces; ``text`` holds the pieces one after another.
+
+    The pieces numbered in ``twins`` stand at ``twin_starts`` in their document too.
+    """
     at = np.cumsum(spans + WINDOW) - spans - WINDOW
     contents = SpanHasher(text)(at, at + spans + WINDOW)
+    hashes, docs, spans, at, contents = (np.concatenate([c, c[twins]]) for c in (hashes, docs, spans, at, contents))
+    starts = np.concatenate([starts, twin_starts])
     order = np.lexsort((contents, hashes))
     same = np.concatenate([[False], (contents[order][1:] == contents[order][:-1]) & (hashes[order][1:] == hashes[order][:-1])])
     kind = np.cumsum(~same) - 1

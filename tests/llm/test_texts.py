@@ -71,7 +71,8 @@ def test_components_of_paths_stars_and_loops(spark):
     assert got == dict.fromkeys(path, min(path)) | dict.fromkeys(range(200, 230), 200) | {400: 400, 401: 400}
 
 
-def test_repeated_bytes_equal_brute_force(docs, texts):
+def without_seen_bytes(texts: dict[int, str | None]) -> dict[int, bytes]:
+    """What stays of each text, found string by string."""
     seen, want = set(), {}
     for i, text in sorted(texts.items()):
         raw = (text or "").encode()
@@ -82,7 +83,28 @@ def test_repeated_bytes_equal_brute_force(docs, texts):
                 gone[p : p + 50] = b"\1" * 50
         seen |= own
         want[i] = bytes(c for c, g in zip(raw, gone) if not g)
-    assert {r.doc_id: bytes(r.kept) for r in repeats.without_repeats(docs).collect()} == want
+    return want
+
+
+def test_repeated_bytes_equal_brute_force(docs, texts):
+    assert {r.doc_id: bytes(r.kept) for r in repeats.without_repeats(docs).collect()} == without_seen_bytes(texts)
+
+
+def test_self_repeats_go_when_their_source_is_in_another_task(spark):
+    line = prose(7, 20)
+    made = {1: f"{prose(8, 30)} {line} {prose(9, 30)}", 2: " ".join([line, prose(10, 20), line, prose(11, 20), line]), 3: "=" * 60, 4: "=" * 120 + prose(12, 20)}
+    rows = spark.createDataFrame(list(made.items()), "doc_id long, text string")
+    data, want = {i: np.frombuffer(t.encode(), np.uint8) for i, t in made.items()}, without_seen_bytes(made)
+    shared = spark.createDataFrame([(i, sorted({int(h) >> 16 for h in repeats.anchors(d, np.array([0, len(d)]))[2]})) for i, d in data.items()], "doc_id long, shared array<long>")
+    # Each document is cut into pieces on its own, as if it had a task to itself.
+    pieces = [repeats._pieces(rows.where(f"doc_id = {i}"), shared) for i in made]
+    found = pieces[0].union(pieces[1]).union(pieces[2]).union(pieces[3]).groupBy("bucket").applyInArrow(repeats._repeats, "doc_id long, start long, stop long").collect()
+    for i, d in data.items():
+        gone = np.zeros(len(d), bool)
+        for r in found:
+            if r.doc_id == i:
+                gone[r.start : r.stop] = True
+        assert d[~gone].tobytes() == want[i]
 
 
 @pytest.mark.parametrize("letters", [1, 2, 5, 200])
