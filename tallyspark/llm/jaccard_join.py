@@ -167,7 +167,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.withColumn("both", both).where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
 
 
-def _links_in_crowds(sets: DataFrame, percent: int) -> DataFrame:
+def links_in_crowds(sets: DataFrame, percent: int) -> DataFrame:
     """Links between different ``label`` values inside each ``crowd``, as pairs of labels.
 
     A crowd is cut into blocks of bounded size. Each pair of blocks is one group, whose
@@ -238,7 +238,7 @@ def linked_sets(docs: DataFrame, rows: DataFrame, width: int = WIDTH, percent: i
     labels = components(links)
     labelled = sets.join(crowds, "owner").join(labels.select(F.col("node").alias("owner"), F.col("component").alias("label")), "owner", "left")
     labelled = stored(labelled.withColumn("label", F.coalesce("label", "owner")), "crowds")
-    across = stored(_links_in_crowds(labelled, percent), "crowd-links")
+    across = stored(links_in_crowds(labelled, percent), "crowd-links")
     if across.isEmpty():
         return labels
     merged = components(across)

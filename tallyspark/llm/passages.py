@@ -20,12 +20,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyspark.llm.components import components
 from tallyspark.llm.exchange import LOW, shared_hashes
+from tallyspark.llm.jaccard_join import links_in_crowds
 from tallyspark.llm.tables import documents, stored
 from tallyspark.llm.textbytes import list_array, mix, shingle_hashes, slices, text_bytes, word_spans
 
 WIDTH = 5
 SIMILARITY = 0.75
 MIN_WORDS = 8
+CROWD = 6  # different parts in one band beyond which they are compared block by block
 
 
 def tune_bands(similarity: float = SIMILARITY, recall: float = 0.99, noise: float = 0.1, noise_rate: float = 0.1) -> tuple[int, int]:
@@ -117,22 +119,40 @@ def _distinct(texts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.nda
     return texts[new], hashes[new]
 
 
-def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_id`` and ``parts``: the numbers of the parts that near-repeat an earlier one.
+def _links(parts: DataFrame, similarity: float) -> DataFrame:
+    """Edges (``a``, ``b``) between keys, which connect all similar parts that share a band.
 
-    Earlier means in a document with a smaller id, or before it in the same one.
+    In a large band all parts are compared with two of them first. Where that does
+    not connect the band, its parts are compared block by block.
     """
-    parts = stored(_repeated_parts(docs), "parts")
     kinds = parts.groupBy("key").agg(F.first("bands").alias("bands"), F.first("runs").alias("runs"))
     banded = stored(kinds.select("key", F.explode("bands").alias("band")), "bands")
-    hubs = banded.groupBy("band").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least != most")
-    pairs = banded.join(hubs, "band").select("key", F.explode(F.array("least", "most")).alias("hub")).where("key != hub")
-    pairs = pairs.select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
+    sizes = banded.groupBy("band").agg(F.min("key").alias("least"), F.max("key").alias("most"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    banded = stored(banded.join(sizes, "band"), "shared-bands")
+    few, many = banded.where(F.col("n") <= CROWD), banded.where(F.col("n") > CROWD)
+    pairs = few.select("band", F.col("key").alias("a")).join(few.select("band", F.col("key").alias("b")), "band").where("a < b").select("a", "b")
+    hubs = many.select("key", F.explode(F.array("least", "most")).alias("hub")).where("key != hub")
+    pairs = pairs.union(hubs.select(F.least("key", "hub"), F.greatest("key", "hub"))).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(kinds.select(F.col("key").alias(side), F.col("runs").alias(f"runs_{side}")), side)
     both = F.size(F.array_intersect("runs_a", "runs_b"))
     alike = both >= similarity * (F.size("runs_a") + F.size("runs_b") - both)
-    clusters = components(pairs.where(alike).select("a", "b")).select(F.col("node").alias("key"), "component")
+    links = stored(pairs.where(alike).select("a", "b"), "alike")
+    labels = components(links).select(F.col("node").alias("key"), F.col("component").alias("label"))
+    labelled = stored(many.select("band", "key").join(labels, "key", "left").withColumn("label", F.coalesce("label", "key")), "labelled")
+    split = labelled.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most").select("band")
+    crowds = labelled.join(split, "band").join(kinds.select("key", "runs"), "key")
+    crowds = crowds.select(F.col("band").alias("crowd"), F.col("key").alias("owner"), "label", F.size("runs").cast("long").alias("total"), F.col("runs").alias("shared"))
+    return links.union(stored(links_in_crowds(crowds, 100 * similarity), "crowd-links"))
+
+
+def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``doc_id`` and ``parts``: the numbers of the parts that near-repeat an earlier one.
+
+    Earlier means in a document with a smaller id, or before it in the same one.
+    """
+    parts = stored(_repeated_parts(docs), "parts")
+    clusters = components(_links(parts, similarity)).select(F.col("node").alias("key"), "component")
     placed = parts.select("doc_id", "part", "key").join(clusters, "key", "left").withColumn("component", F.coalesce("component", "key"))
     placed = stored(placed.select("component", "doc_id", "part"), "placed")
     first = placed.groupBy("component").agg(F.min(F.struct("doc_id", "part")).alias("first"))

@@ -123,6 +123,14 @@ def test_shared_passage_stays_once(docs, texts):
     assert all(got[i].text == texts[i] for i in [5, 6, 7, 8, *range(40, 50)])
 
 
+@pytest.mark.parametrize("n", [4, 12])
+def test_all_similar_parts_of_a_band_are_linked(spark, n):
+    # Keys 1 and n are unlike all others, which come in similar twos.
+    runs = {k: [1000 * (k // 2) + i for i in range(20)] + [k] for k in range(1, n + 1)}
+    parts = spark.createDataFrame([(k, [7], r) for k, r in runs.items()], "key long, bands array<long>, runs array<long>")
+    assert {(r.a, r.b) for r in passages._links(parts, 0.75).collect()} == {(k, k + 1) for k in range(2, n, 2)}
+
+
 def test_pieces_round_trip_and_score_best(spark, docs, texts):
     path = sentencepieces.model_path()
     encoded = sentencepieces.encode_pieces(docs, path)
