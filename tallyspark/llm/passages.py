@@ -77,7 +77,7 @@ def sketch(column: pa.Array, min_words: int = MIN_WORDS) -> tuple[np.ndarray, ..
 
 
 def _repeated_parts(docs: DataFrame) -> DataFrame:
-    """Parts that share a band with another document: ``doc_id``, ``part``, ``key``, ``bands`` and ``runs``."""
+    """Parts that share a band with another part, in any document: ``doc_id``, ``part``, ``key``, ``bands`` and ``runs``."""
 
     def hashes_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         text, _, _, bands, _, _ = sketch(batch.column("text"))
@@ -88,9 +88,11 @@ def _repeated_parts(docs: DataFrame) -> DataFrame:
             text, number, keys, bands, hashes, owner = sketch(batch.column("text"))
             shared = batch.column("shared")
             wanted = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), np.diff(shared.offsets.to_numpy())) << np.uint64(48)
-            wanted = np.sort(wanted | shared.flatten().to_numpy().astype(np.uint64))
+            wanted |= shared.flatten().to_numpy().astype(np.uint64)
             own = (text.astype(np.uint64) << np.uint64(48))[:, None] | (bands >> LOW)
-            chosen = np.flatnonzero((wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own).any(axis=1))
+            ranked = np.sort(own, axis=None)
+            twice = ranked[1:][ranked[1:] == ranked[:-1]]
+            chosen = np.flatnonzero(np.isin(own, np.concatenate([wanted, twice])).any(axis=1))
             keep = np.isin(owner, chosen)
             runs_of, runs = _distinct(np.searchsorted(chosen, owner[keep]), hashes[keep])
             ends = np.concatenate([[0], np.cumsum(np.bincount(runs_of, minlength=len(chosen)))])
@@ -107,7 +109,7 @@ def _repeated_parts(docs: DataFrame) -> DataFrame:
 
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     shared = shared_hashes(docs, hashes_of, "text").select(F.col("owner").alias("doc_id"), "shared").dropDuplicates(["doc_id"])
-    return docs.join(shared, "doc_id").mapInArrow(pick, "doc_id long, part long, key long, bands array<long>, runs array<long>")
+    return docs.join(shared, "doc_id", "left").mapInArrow(pick, "doc_id long, part long, key long, bands array<long>, runs array<long>")
 
 
 def _distinct(texts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

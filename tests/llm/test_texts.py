@@ -123,6 +123,13 @@ def test_shared_passage_stays_once(docs, texts):
     assert all(got[i].text == texts[i] for i in [5, 6, 7, 8, *range(40, 50)])
 
 
+def test_passage_repeated_in_one_document_stays_once(spark):
+    line, ends = prose(20, 30) + ".", [prose(21 + i, 20) + "." for i in range(3)]
+    rows = spark.createDataFrame([(1, " ".join([line, ends[0], line, ends[1], line, ends[2]])), (2, prose(30, 40))], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in passages.without_repeated_passages(rows).collect()}
+    assert got == {1: (" ".join([line, *ends]), 2), 2: (prose(30, 40), 0)}
+
+
 @pytest.mark.parametrize("n", [4, 12])
 def test_all_similar_parts_of_a_band_are_linked(spark, n):
     # Keys 1 and n are unlike all others, which come in similar twos.
