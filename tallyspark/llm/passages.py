@@ -5,7 +5,8 @@ of another paragraph still lines up with its source. Each part long enough to
 tell is sketched by the minima of several hashes over its runs of five words, and
 the minima are banded so that similar parts share a band with high probability.
 Parts that share a band are verified by their exact Jaccard similarity and joined
-into clusters; of each cluster only the earliest part stays.
+into clusters; of each cluster only the earliest part stays. Parts too short to tell
+alone, such as lines of a list or of a dialogue, are told by the words beside them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tallyspark.llm.components import components
 from tallyspark.llm.exchange import LOW, shared_hashes
 from tallyspark.llm.jaccard_join import links_in_crowds
 from tallyspark.llm.tables import documents, stored
-from tallyspark.llm.textbytes import list_array, mix, shingle_hashes, slices, text_bytes, word_spans
+from tallyspark.llm.textbytes import LOWER, SpanHasher, list_array, mix, shingle_hashes, slices, text_bytes, word_spans
 
 WIDTH = 5
 SIMILARITY = 0.75
@@ -76,12 +77,42 @@ def sketch(column: pa.Array, min_words: int = MIN_WORDS) -> tuple[np.ndarray, ..
     return text, number, keys, bands, hashes, owner
 
 
+def short_parts(column: pa.Array, min_words: int = MIN_WORDS) -> tuple[np.ndarray, ...]:
+    """Of each part under ``min_words`` words: its text, number in the text, a key, and the long part ``beside`` it.
+
+    A part comes twice: the key holds the ``min_words`` words from its start on, or those
+    up to its end. ``beside`` is the number of the longer part that they reach into, or -1.
+    """
+    data, offsets = text_bytes(column)
+    cuts, data = parts_of(data, offsets), LOWER[data]
+    starts, ends = word_spans(data, cuts)
+    part, text = np.searchsorted(cuts, starts, side="right") - 1, np.searchsorted(offsets, starts, side="right") - 1
+    words = np.bincount(part, minlength=len(cuts) - 1)
+    short = np.flatnonzero((words > 0) & (words < min_words))
+    first = np.searchsorted(part, short)
+    begin = np.concatenate([first, first + words[short] - min_words])
+    side, short = np.repeat([0, 1], len(short)), np.tile(short, 2)
+    fits = np.flatnonzero((begin >= 0) & (begin + min_words <= len(starts)))
+    fits = fits[text[begin[fits]] == text[begin[fits] + min_words - 1]]
+    begin, side, short = begin[fits], side[fits], short[fits]
+    hashes, keys = SpanHasher(data)(starts, ends), side.astype(np.uint64) + np.uint64(1)
+    for k in range(min_words):
+        keys = mix(keys * np.uint64(3) + hashes[begin + k])
+    text, other = text[begin], part[np.where(side == 0, begin + min_words - 1, begin)]
+    head = np.searchsorted(cuts, offsets[text])
+    return text, short - head, keys, np.where(words[other] < min_words, -1, other - head)
+
+
 def _repeated_parts(docs: DataFrame) -> DataFrame:
-    """Parts that share a band with another part, in any document: ``doc_id``, ``part``, ``key``, ``bands`` and ``runs``."""
+    """Parts that share a band with another part, in any document: ``doc_id``, ``part``, ``key``, ``bands``, ``runs`` and ``beside``.
+
+    Short parts are given by each key that occurs again. They have no bands and no runs.
+    """
 
     def hashes_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         text, _, _, bands, _, _ = sketch(batch.column("text"))
-        return batch.column("doc_id").to_numpy(), np.repeat(text, BANDS), bands.ravel()
+        short, _, keys, _ = short_parts(batch.column("text"))
+        return batch.column("doc_id").to_numpy(), np.concatenate([np.repeat(text, BANDS), short]), np.concatenate([bands.ravel(), keys])
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -90,26 +121,30 @@ def _repeated_parts(docs: DataFrame) -> DataFrame:
             wanted = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), np.diff(shared.offsets.to_numpy())) << np.uint64(48)
             wanted |= shared.flatten().to_numpy().astype(np.uint64)
             own = (text.astype(np.uint64) << np.uint64(48))[:, None] | (bands >> LOW)
-            ranked = np.sort(own, axis=None)
-            twice = ranked[1:][ranked[1:] == ranked[:-1]]
-            chosen = np.flatnonzero(np.isin(own, np.concatenate([wanted, twice])).any(axis=1))
+            few, few_number, few_keys, beside = short_parts(batch.column("text"))
+            few_own = few.astype(np.uint64) << np.uint64(48) | few_keys >> LOW
+            ranked = np.sort(np.concatenate([own.ravel(), few_own]))
+            wanted = np.concatenate([wanted, ranked[1:][ranked[1:] == ranked[:-1]]])
+            chosen, short = np.flatnonzero(np.isin(own, wanted).any(axis=1)), np.flatnonzero(np.isin(few_own, wanted))
             keep = np.isin(owner, chosen)
             runs_of, runs = _distinct(np.searchsorted(chosen, owner[keep]), hashes[keep])
-            ends = np.concatenate([[0], np.cumsum(np.bincount(runs_of, minlength=len(chosen)))])
+            ends = np.cumsum(np.bincount(runs_of + 1, minlength=len(chosen) + 1))
+            none = np.zeros(len(short), np.int64)
             yield pa.record_batch(
                 [
-                    batch.column("doc_id").take(pa.array(text[chosen])),
-                    pa.array(number[chosen].astype(np.int64)),
-                    pa.array(keys[chosen]),
-                    list_array(bands[chosen].ravel().view(np.int64), np.arange(len(chosen) + 1) * BANDS),
-                    list_array(runs.view(np.int64), ends),
+                    batch.column("doc_id").take(pa.array(np.concatenate([text[chosen], few[short]]))),
+                    pa.array(np.concatenate([number[chosen], few_number[short]])),
+                    pa.array(np.concatenate([keys[chosen], few_keys[short].view(np.int64)])),
+                    list_array(bands[chosen].ravel().view(np.int64), np.concatenate([np.arange(len(chosen) + 1), none + len(chosen)]) * BANDS),
+                    list_array(runs.view(np.int64), np.concatenate([ends, none + ends[-1]])),
+                    pa.array(np.concatenate([none[:0], np.full(len(chosen), -1), beside[short]])),
                 ],
-                names=["doc_id", "part", "key", "bands", "runs"],
+                names=["doc_id", "part", "key", "bands", "runs", "beside"],
             )
 
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     shared = shared_hashes(docs, hashes_of, "text").select(F.col("owner").alias("doc_id"), "shared").dropDuplicates(["doc_id"])
-    return docs.join(shared, "doc_id", "left").mapInArrow(pick, "doc_id long, part long, key long, bands array<long>, runs array<long>")
+    return docs.join(shared, "doc_id", "left").mapInArrow(pick, "doc_id long, part long, key long, bands array<long>, runs array<long>, beside long")
 
 
 def _distinct(texts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,7 +162,7 @@ def _links(parts: DataFrame, similarity: float) -> DataFrame:
     In a large band all parts are compared with two of them first. Where that does
     not connect the band, its parts are compared block by block.
     """
-    kinds = parts.groupBy("key").agg(F.first("bands").alias("bands"), F.first("runs").alias("runs"))
+    kinds = parts.where(F.size("bands") > 0).groupBy("key").agg(F.first("bands").alias("bands"), F.first("runs").alias("runs"))
     banded = stored(kinds.select("key", F.explode("bands").alias("band")), "bands")
     sizes = banded.groupBy("band").agg(F.min("key").alias("least"), F.max("key").alias("most"), F.count(F.lit(1)).alias("n")).where("n > 1")
     banded = stored(banded.join(sizes, "band"), "shared-bands")
@@ -151,21 +186,25 @@ def _links(parts: DataFrame, similarity: float) -> DataFrame:
 def repeated_passages(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``parts``: the numbers of the parts that near-repeat an earlier one.
 
-    Earlier means in a document with a smaller id, or before it in the same one.
+    Earlier means in a document with a smaller id, or before it in the same one. A short
+    part told by words of a longer one beside it goes only together with that one.
     """
     parts = stored(_repeated_parts(docs), "parts")
     clusters = components(_links(parts, similarity)).select(F.col("node").alias("key"), "component")
-    placed = parts.select("doc_id", "part", "key").join(clusters, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    placed = stored(placed.select("component", "doc_id", "part"), "placed")
+    placed = parts.select("doc_id", "part", "key", "beside").join(clusters, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    placed = stored(placed.select("component", "doc_id", "part", "beside"), "placed")
     first = placed.groupBy("component").agg(F.min(F.struct("doc_id", "part")).alias("first"))
     later = placed.join(first, "component").where(F.struct("doc_id", "part") != F.col("first"))
-    return later.groupBy("doc_id").agg(F.collect_set("part").alias("parts"))
+    sure, hanging = F.when(F.col("beside") < 0, F.col("part")), F.when(F.col("beside") >= 0, F.struct("part", "beside"))
+    later = later.groupBy("doc_id").agg(F.collect_set(sure).alias("parts"), F.collect_set(hanging).alias("hanging"))
+    along = F.transform(F.filter("hanging", lambda h: F.array_contains("parts", h["beside"])), lambda h: h["part"])
+    return later.select("doc_id", F.array_union("parts", along).alias("parts"))
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with near-repeated passages cut out of ``text``, and ``n_removed``, how many parts went.
 
-    Parts under ``MIN_WORDS`` words stay. A text that is all repeats becomes empty,
+    Texts under ``MIN_WORDS`` words stay. A text that is all repeats becomes empty,
     its row stays. Null and empty texts and rows without ``doc_id`` (long) are left
     as they are. Rows that share an id lose the same parts.
     """

@@ -130,6 +130,15 @@ def test_passage_repeated_in_one_document_stays_once(spark):
     assert got == {1: (" ".join([line, *ends]), 2), 2: (prose(30, 40), 0)}
 
 
+def test_repeated_short_lines_go_and_new_ones_stay(spark):
+    verse = "".join(prose(50 + i, 3 + i % 3) + "\n" for i in range(14))
+    long, close = prose(70, 20) + ". ", "Quite so. "
+    made = {1: f"One.\n{verse}{prose(71, 12)}. {long}{close}{prose(72, 12)}.", 2: f"Two new words.\n{verse}{prose(73, 12)}. {long}{close}{prose(74, 12)}.", 3: f"Not yet. {long}Never. {prose(75, 9)}."}
+    rows = spark.createDataFrame(list(made.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in passages.without_repeated_passages(rows).collect()}
+    assert got == {1: made[1], 2: f"Two new words.\n{prose(73, 12)}. {prose(74, 12)}.", 3: f"Not yet. Never. {prose(75, 9)}."}
+
+
 @pytest.mark.parametrize("n", [4, 12])
 def test_all_similar_parts_of_a_band_are_linked(spark, n):
     # Keys 1 and n are unlike all others, which come in similar twos.
