@@ -3,9 +3,10 @@
 Each entity found (mail and network addresses, phone, card and account numbers,
 keys, passwords, names after a title) is mapped by a keyed permutation of all
 values of its form: digits stay digits, vowels vowels, consonants consonants,
-letters keep their script and case, separators their place. A name keeps its
-last letter, which often marks its gender, beside its title. A card number stays
-valid or invalid.
+letters keep their script and case, separators their place. Each word of a name is
+mapped by itself, wherever it stands in a document that has it after a title, and
+keeps its last letter, which often marks its gender. A card number stays valid or
+invalid.
 
 The same entity gets the same surrogate wherever it occurs, however it is
 punctuated, and a permutation gives two entities of one form different ones. A
@@ -59,17 +60,18 @@ DIGITS = re.compile(r"\d[\d .()-]{5,}\d|[0-9a-f]{32}")
 TITLED = re.compile(rf"\b(?:{TITLES})\b")
 
 
-def permute(values: list[int], sizes: list[int], key: bytes) -> list[int]:
-    """A keyed permutation of all lists with ``values[i]`` below ``sizes[i]``: each half in turn shifts the other."""
+def permute(values: list[int], sizes: list[int], key: bytes, back: bool = False) -> list[int]:
+    """A keyed permutation of all lists with ``values[i]`` below ``sizes[i]``, or its inverse: each half in turn shifts the other."""
     values, half = list(values), len(values) // 2
     sides = (range(half), range(half, len(values)))
-    for turn in range(8):
+    for turn in range(7, -1, -1) if back else range(8):
         fixed, moved = sides[turn % 2], sides[1 - turn % 2]
         seed = repr((turn, [values[i] for i in fixed], sizes)).encode()
         for n, i in enumerate(moved):
             if n % 8 == 0:
                 noise = hashlib.blake2b(seed + bytes([n // 8 % 256]), key=key, digest_size=64).digest()
-            values[i] = (values[i] + int.from_bytes(noise[n % 8 * 8 : n % 8 * 8 + 8], "little")) % sizes[i]
+            shift = int.from_bytes(noise[n % 8 * 8 : n % 8 * 8 + 8], "little")
+            values[i] = (values[i] - shift if back else values[i] + shift) % sizes[i]
     return values
 
 
@@ -105,7 +107,12 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
         choice = {i: LEADING if i in lead and entity[i] in LEADING else ALPHABETS[4] for i in digits}
     places = sorted(choice)
     out = list(entity)
-    moved = permute([choice[i].index(entity[i]) for i in places], [len(choice[i]) for i in places], key)
+    sizes = [len(choice[i]) for i in places]
+    moved = permute([choice[i].index(entity[i]) for i in places], sizes, key)
+    if kind == "name" and moved:
+        # Short words have few surrogates; a step between the permutation and its inverse never gives the word itself.
+        moved[0] = (moved[0] + 1) % sizes[0]
+        moved = permute(moved, sizes, key, back=True)
     for i, value in zip(places, moved):
         out[i] = choice[i][value]
     if kind == "card":
@@ -115,15 +122,26 @@ def surrogate(kind: str, entity: str, key: bytes) -> str:
 
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of the entities in a text, in order; where two overlap, the kind listed first wins."""
+    """(start, end, kind) of the entities in a text, in order; where two overlap, the kind listed first wins.
+
+    A word of a name found after a title counts wherever it stands in the text, in capitals too.
+    """
     numbers, titled = DIGITS.search(text) is not None, TITLED.search(text) is not None
     found: list[tuple[int, int, str]] = []
+    names: set[str] = set()
     for kind, needed, pattern in PATTERNS:
         if needed in text if needed else titled if kind == "name" else numbers:
             for match in pattern.finditer(text):
                 start, end = match.span(1)
                 if all(end <= s or start >= e for s, e, _ in found):
-                    found.append((start, end, kind))
+                    if kind == "name":
+                        names.update(re.split("[ -]", match[1]))
+                    else:
+                        found.append((start, end, kind))
+    if names:
+        words = "|".join(re.escape(form) for name in sorted(names) for form in (name, name.upper()))
+        mentions = [match.span() for match in re.finditer(rf"(?<!\w)(?:{words})(?!\w)", text)]
+        found += [(start, end, "name") for start, end in mentions if all(end <= s or start >= e for s, e, _ in found)]
     return sorted(found)
 
 

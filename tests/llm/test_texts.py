@@ -206,6 +206,16 @@ def test_surrogates_in_documents(spark):
     assert not any(part in got[1] for part in ("Maria", "Lopez", "maria@", "555-0199", "10.1.2.3"))
 
 
+def test_later_mentions_of_a_name_get_its_surrogate():
+    made = "Dr Anna Smith called. Smith said that Dr Smith and SMITH are one; Anna's desk is free."  # made up for the test
+    found = [made[start:end] for start, end, kind in surrogates.find_entities(made) if kind == "name"]
+    assert found == ["Anna", "Smith", "Smith", "Smith", "SMITH", "Anna"]
+    assert surrogates.surrogate("name", "SMITH", b"test") == surrogates.surrogate("name", "Smith", b"test").upper()
+    short = {a + b + "l" for a in "AEIOU" for b in "aeiou"}
+    new = {name: surrogates.surrogate("name", name, b"test") for name in short}
+    assert set(new.values()) == short and all(name != other for name, other in new.items())
+
+
 def test_digests_follow_edits(docs, texts):
     got = {r.doc_id: r for r in fingerprints.compare_with_edits(docs).collect()}
     order = sorted(texts, reverse=True)
