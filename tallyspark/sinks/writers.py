@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -66,6 +67,7 @@ def write_jdbc(
     dbtable: str | None = None,
     mode: str = "append",
     key: list[str] | None = None,
+    newest_by: list[str] | None = None,
     checkpoint: str | None = None,
     trigger: dict | None = None,
     **options: str,
@@ -77,14 +79,22 @@ def write_jdbc(
     through its own connection.
 
     A stream needs ``key`` columns and a checkpoint: each micro-batch goes
-    through :func:`insert_by_key`, so a replayed one adds nothing.
+    through :func:`insert_by_key`, so a replayed one adds nothing. With
+    ``newest_by`` it goes through :func:`replace_by_key` and the table keeps the
+    newest row of each key.
     """
     opts = {"url": url, "dbtable": dbtable, **options}
     require(opts, ["url", "dbtable"], "jdbc sink")
     if df.isStreaming:
         require({"key": key, "checkpoint": checkpoint}, ["key", "checkpoint"], "jdbc stream sink")
-        w = df.writeStream.option("checkpointLocation", checkpoint)
-        return _trigger(w.foreachBatch(lambda batch, _: insert_by_key(batch, url, dbtable, key, **options)), trigger).start()
+
+        def merge(batch: DataFrame, epoch_id: int) -> None:
+            if newest_by:
+                replace_by_key(batch, url, dbtable, key, newest_by, **options)
+            else:
+                insert_by_key(batch, url, dbtable, key, **options)
+
+        return _trigger(df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge), trigger).start()
     df.write.format("jdbc").mode(mode).options(**{k: str(v) for k, v in opts.items()}).save()
     return None
 
@@ -92,13 +102,36 @@ def write_jdbc(
 def insert_by_key(df: DataFrame, url: str, dbtable: str, key: list[str], **options: str) -> None:
     """Add the rows whose ``key`` the database table does not hold yet.
 
+    Rows repeated in ``df`` count once. See :func:`_merge_in_database`.
+    """
+    _merge_in_database(df.dropDuplicates(key), url, dbtable, key, [], options)
+
+
+def replace_by_key(df: DataFrame, url: str, dbtable: str, key: list[str], newest_by: list[str], **options: str) -> None:
+    """Keep the newest row per ``key`` in a database table.
+
+    A row is added where its key is new, and replaces the held row where it comes
+    later by the columns ``newest_by``, compared one after another. So the table ends
+    the same in whatever order rows arrive, and however often. Rows that agree in
+    ``key`` and ``newest_by`` are taken to be copies. Columns of both must not be null.
+    """
+    require({"newest_by": newest_by}, ["newest_by"], "replace by key")
+    rest = [c for c in df.columns if c not in key + newest_by]
+    newest = df.groupBy(*key).agg(F.max(F.struct(*newest_by, *rest)).alias("newest"))
+    _merge_in_database(newest.select(*key, "newest.*").select(*df.columns), url, dbtable, key, newest_by, options)
+
+
+def _merge_in_database(df: DataFrame, url: str, dbtable: str, key: list[str], newest_by: list[str], options: dict[str, str]) -> None:
+    """Merge rows of distinct keys into a table, without reading any of it back.
+
     The target is created with ``key`` as its primary key if it is missing. The rows
-    are loaded in parallel into a table of their own, which one INSERT inside the
-    database then merges; no key is read back. Rows repeated in ``df`` count once,
-    and key columns must not be null. Any database error is raised.
+    are loaded in parallel into a table of their own. One transaction inside the
+    database then removes the rows they outdate by ``newest_by``, if given, and adds
+    those whose key is absent. Key columns must not be null. Any database error is
+    raised, and leaves the target as it was.
     """
     spark = df.sparkSession
-    fields = [T.StructField(f.name, f.dataType, f.nullable and f.name not in key) for f in df.schema]
+    fields = [T.StructField(f.name, f.dataType, f.nullable and f.name not in key + newest_by) for f in df.schema]
     write_jdbc(spark.createDataFrame([], T.StructType(fields)), url, dbtable, mode="ignore", **options)
     jvm = spark.sparkContext._jvm
     dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
@@ -106,8 +139,9 @@ def insert_by_key(df: DataFrame, url: str, dbtable: str, key: list[str], **optio
     connect = dialect.createConnectionFactory(jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(url, dbtable, settings))
     incoming = f"{dbtable}_{uuid.uuid4().hex[:8]}"
     columns = ", ".join(dialect.quoteIdentifier(c) for c in df.columns)
-    keys = [dialect.quoteIdentifier(c) for c in key]
-    same = " AND ".join(f"t.{c} = s.{c}" for c in keys)
+    keys, order = ([dialect.quoteIdentifier(c) for c in names] for names in (key, newest_by))
+    same = " AND ".join(f"{dbtable}.{c} = s.{c}" for c in keys)
+    later = " OR ".join(" AND ".join([*(f"s.{c} = {dbtable}.{c}" for c in order[:i]), f"s.{last} > {dbtable}.{last}"]) for i, last in enumerate(order))
     connection = connect.apply(-1)
     try:
         statement = connection.createStatement()
@@ -115,11 +149,19 @@ def insert_by_key(df: DataFrame, url: str, dbtable: str, key: list[str], **optio
         names = {(cased(schema) or None, cased(name)) for cased in (str, str.upper, str.lower)}
         if not any(connection.getMetaData().getPrimaryKeys(None, s, n).next() for s, n in names):
             statement.execute(f"ALTER TABLE {dbtable} ADD PRIMARY KEY ({', '.join(keys)})")
-        write_jdbc(df.dropDuplicates(key), url, incoming, mode="errorifexists", **options)
+        write_jdbc(df, url, incoming, mode="errorifexists", **options)
         try:
-            statement.execute(
-                f"INSERT INTO {dbtable} ({columns}) SELECT {columns} FROM {incoming} s WHERE NOT EXISTS (SELECT 1 FROM {dbtable} t WHERE {same})"
-            )
+            connection.setAutoCommit(False)
+            try:
+                if later:
+                    statement.execute(f"DELETE FROM {dbtable} WHERE EXISTS (SELECT 1 FROM {incoming} s WHERE {same} AND ({later}))")
+                statement.execute(f"INSERT INTO {dbtable} ({columns}) SELECT {columns} FROM {incoming} s WHERE NOT EXISTS (SELECT 1 FROM {dbtable} WHERE {same})")
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
+            finally:
+                connection.setAutoCommit(True)
         finally:
             statement.execute(f"DROP TABLE {incoming}")
     finally:
@@ -161,6 +203,7 @@ def publish_snapshot(
     trigger: dict | None = None,
     query_name: str | None = None,
     keep_seconds: float = 600,
+    max_snapshots: int = 30,
 ) -> StreamingQuery:
     """Keep the whole result of an aggregating stream queryable by SQL as ``table``.
 
@@ -174,25 +217,33 @@ def publish_snapshot(
     the table answers at once, even with a new catalog and no new input.
 
     A snapshot is removed once a newer one has replaced it for ``keep_seconds``;
-    set this above the longest read. Folders of earlier runs are never removed.
+    set this above the longest read. At most ``max_snapshots`` exist at a time,
+    however short the trigger: a batch that would add one more waits until the
+    oldest has had its time. What arrives meanwhile goes into the next batch.
+    Folders of earlier runs are never removed.
     """
     require({"table": table, "path": path, "checkpoint": checkpoint}, ["table", "path", "checkpoint"], "snapshot sink")
-    if keep_seconds < 0:
-        raise ValueError("keep_seconds must not be negative")
+    if keep_seconds < 0 or max_snapshots < 2:
+        raise ValueError("keep_seconds must not be negative and max_snapshots not below 2")
     base, run = path.rstrip("/"), uuid.uuid4().hex[:8]
     current: list[str] = []
     replaced: list[tuple[float, str]] = []
 
+    def expire(spark: SparkSession, most: int) -> None:
+        while replaced and (len(replaced) + len(current) > most or time.monotonic() - replaced[0][0] >= keep_seconds):
+            replaced_at, oldest = replaced.pop(0)
+            time.sleep(max(0.0, replaced_at + keep_seconds - time.monotonic()))
+            _remove_folder(spark, oldest)
+
     def publish(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
+        expire(spark, max_snapshots - 1)
         target = f"{base}/batch={epoch_id}-{run}"
         batch.write.mode("overwrite").parquet(target)
         _show_snapshot(spark, table, target)
-        now = time.monotonic()
-        replaced.extend((now, folder) for folder in current if folder != target)
+        replaced.extend((time.monotonic(), folder) for folder in current if folder != target)
         current[:] = [target]
-        while replaced and now - replaced[0][0] >= keep_seconds:
-            _remove_folder(spark, replaced.pop(0)[1])
+        expire(spark, max_snapshots)
 
     newest = _newest_snapshot(df.sparkSession, base)
     if newest:

@@ -157,6 +157,21 @@ def test_jdbc_job_equals_sql(spark):
     assert rows(out) == sorted([("a", 2, 1.0), ("b", 1, None), ("c", 1, 2.5)], key=repr)
 
 
+def test_revenue_job_joins_files_and_database_tables(spark, tmp):
+    url, day = _derby(), "timestamp'2024-05-01 00:00:00'"
+    # Made-up orders: one without lines, one of an unknown customer, one without a date, one whose lines have no price.
+    spark.sql("SELECT * FROM VALUES (1L, 10D, 0.1D), (1L, 10D, 0D), (1L, NULL, 0D), (3L, 5D, 0D), (4L, 7D, 0D), (5L, NULL, 0D) AS t(l_orderkey, l_extendedprice, l_discount)").write.parquet(f"{tmp}/l")
+    spark.sql(f"SELECT * FROM VALUES (1L, 1L, {day}), (2L, 1L, {day}), (3L, 99L, {day}), (4L, 2L, NULL), (5L, 2L, {day}) AS t(o_orderkey, o_custkey, o_orderdate)").write.parquet(f"{tmp}/o")
+    write_jdbc(spark.createDataFrame([(1, 7), (2, 8)], "c_custkey long, c_nationkey int"), url, "C")
+    write_jdbc(spark.createDataFrame([(7, "N"), (8, "M")], "n_nationkey int, n_name string"), url, "N")
+    job = etl_jobs.nation_revenue_job(f"{tmp}/l", f"{tmp}/o", url, "C", "N", f"{tmp}/out", partitionColumn="c_custkey", lowerBound="1", upperBound="2", numPartitions="2")
+    for _ in range(2):  # the second run replaces what the first one wrote
+        run_pipeline(spark, job)
+        assert rows(spark.read.parquet(f"{tmp}/out")) == sorted([("N", 2024, 1, 19.0), ("M", None, 1, 7.0), ("M", 2024, 1, None)], key=repr)
+    with pytest.raises(ValueError, match="dbtable"):
+        check_job(etl_jobs.nation_revenue_job("/none", "/none", url, "", "N", f"{tmp}/out"))
+
+
 def test_wordcount_cli_fails_without_paths(spark, tmp):
     assert wordcount_job.main(["--input", tmp]) != 0
     with pytest.raises(ValueError):

@@ -1,13 +1,17 @@
 import datetime as dt
 import json
 import os
+import random
+import time
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.functions.jsonschema import READING_SCHEMA
-from tallyspark.sinks import publish_snapshot
+from tallyspark.plans import etl_jobs
+from tallyspark.plans.pipeline import run_pipeline, sql_step
+from tallyspark.sinks import publish_snapshot, replace_by_key, write_jdbc, writers
 from tallyspark.sources.files import stream_files
 from tallyspark.sources.jdbc import read_jdbc
 from tallyspark.streaming import jobs
@@ -185,3 +189,70 @@ def test_topic_job_checks_its_options_first(spark, tmp):
     source = {"kafka.bootstrap.servers": "host:9092", "subscribe": "in"}
     with pytest.raises(ValueError, match="topic"):
         jobs.topic_to_topic_stream(spark, source, {"kafka.bootstrap.servers": "host:9092"}, f"{tmp}/ck")
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_latest_readings_do_not_depend_on_arrival(spark, tmp, seed):
+    # Made-up readings: late ones, equal times, copies, and latest ones without a label.
+    some = random.Random(seed)
+    made = [{"Device": f"d{i % 4}", "User": "u", "Model": "m", "Index": i, "Creation_Time": 1000 * (i // 3), "gt": None if i % 5 == 0 else f"g{i}"} for i in range(60)]
+    arriving = made + some.sample(made, 20)
+    some.shuffle(arriving)
+    os.makedirs(f"{tmp}/in")
+    url = f"jdbc:derby:memory:latest{uuid.uuid4().hex[:8]};create=true"
+    want = {r["Device"]: r for r in sorted(made, key=lambda r: (r["Creation_Time"], r["Index"]))}
+    for part in range(3):
+        with open(f"{tmp}/in/f{part}.json", "w") as f:
+            f.writelines(json.dumps({k: v for k, v in r.items() if v is not None}) + "\n" for r in arriving[part::3])
+        # The same checkpoint goes on after a restart; a new one replays all files.
+        _run(jobs.latest_reading_stream(spark, f"{tmp}/in", READING_SCHEMA, url, "LATEST", f"{tmp}/ck{part // 2}", trigger=ONCE, max_files_per_trigger=1))
+    assert {r.Device: r.asDict() for r in read_jdbc(spark, url, "LATEST").collect()} == want
+
+
+def test_a_failed_merge_ends_the_stream_and_changes_nothing(spark, tmp):
+    url = f"jdbc:derby:memory:failed{uuid.uuid4().hex[:8]};create=true"
+    held = spark.createDataFrame([("a", 1, 5)], "k string, at int, v int")
+    types = {"createTableColumnTypes": "k VARCHAR(9)"}
+    replace_by_key(held, url, "T", ["k"], ["at"], **types)
+    spark.createDataFrame([("a", 2, 6), (None, 2, 6)], "k string, at int, v int").write.json(f"{tmp}/in")
+    stream = spark.readStream.schema("k string, at int, v int").json(f"{tmp}/in")
+    with pytest.raises(Exception):
+        write_jdbc(stream, url, "T", key=["k"], newest_by=["at"], checkpoint=f"{tmp}/ck", trigger=ONCE, **types).awaitTermination()
+    assert rows(read_jdbc(spark, url, "T")) == [("a", 1, 5)]
+
+
+def test_snapshots_stay_few_however_fast_the_batches(spark, tmp, monkeypatch):
+    for i in range(6):
+        _write(f"{tmp}/in", f"f{i}.json", [("walk", i)])
+    counts = jobs.running_label_count(stream_files(spark, f"{tmp}/in", READING_SCHEMA, "json", 1))
+    removed_at, removed = {}, writers._remove_folder
+
+    def remove(session, folder):
+        removed_at[folder] = time.time()
+        removed(session, folder)
+
+    monkeypatch.setattr(writers, "_remove_folder", remove)
+    _run(publish_snapshot(counts, "test_few", f"{tmp}/few", f"{tmp}/ck", trigger=ONCE, keep_seconds=2, max_snapshots=2))
+    assert len(os.listdir(f"{tmp}/few")) <= 2 and len(removed_at) >= 4
+    at = [removed_at[f] for f in sorted(removed_at)]
+    assert all(b - a >= 1.9 for a, b in zip(at, at[1:]))
+    assert rows(spark.table("test_few")) == [("walk", 6)]
+
+
+def test_stream_joined_to_a_table_equals_the_batch_join(spark, tmp):
+    # Made-up events and customers: unknown and missing users, null types, values and segments.
+    events = spark.createDataFrame([(1, "a", 1.0), (1, "a", None), (2, None, 2.5), (3, "b", None), (9, "a", 1.0), (None, "a", 1.0)] * 2, "user_id long, event_type string, value double")
+    customers = spark.createDataFrame([(1, "X"), (2, None), (3, "X"), (4, "Y")], "c_custkey long, c_mktsegment string")
+    customers.write.parquet(f"{tmp}/customers")
+    job = etl_jobs.segment_totals_job(f"{tmp}/events", events.schema, f"{tmp}/customers", "test_segments", f"{tmp}/table", f"{tmp}/ck", ONCE, 1)
+    want = lambda n: sorted([("X", "a", 2 * n, 1.0 * n), ("X", "b", n, None), (None, None, n, 2.5 * n)], key=repr)
+    for arrived in (2, 4):
+        events.coalesce(1).write.mode("append").parquet(f"{tmp}/events")
+        for query in run_pipeline(spark, job)["_queries"]:
+            _run(query)
+        assert rows(spark.table("test_segments")) == want(arrived)
+    assert rows(sql_step(spark, {"events": spark.read.parquet(f"{tmp}/events"), "customers": customers}, etl_jobs.SEGMENT_TOTALS)) == want(4)
+    spark.sql("DROP VIEW test_segments")
+    for query in run_pipeline(spark, job)["_queries"]:  # nothing new has arrived
+        _run(query)
+    assert rows(spark.table("test_segments")) == want(4)
