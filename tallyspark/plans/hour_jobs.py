@@ -28,6 +28,11 @@ def hourly_sensor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeops.hourly_sensor_rollup(read_table(spark, data_dir, "hour_records"))
 
 
+def sensor_hour_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, every hour from the first to the last one, gaps filled with the last known mean."""
+    return timeops.sensor_hour_series(read_table(spark, data_dir, "hour_records"))
+
+
 # DuckDB statements of the hour-string jobs, used by the tests as oracles.
 _VALID_HOUR = "(regexp_full_match(time, '[0-9]{8}') AND try_strptime('20' || time, '%Y%m%d%H') IS NOT NULL)"
 
@@ -46,3 +51,15 @@ SELECT sensor, CAST(strptime('20' || time, '%Y%m%d%H') AS TIMESTAMP) AS hour,
 FROM hour_records WHERE time IS NOT NULL AND {_VALID_HOUR}
 GROUP BY ALL
 """
+
+SENSOR_SERIES_SQL = f"""
+WITH hours AS (
+    SELECT sensor, CAST(strptime('20' || time, '%Y%m%d%H') AS TIMESTAMP) AS hour, count(*) AS n, avg(reading) AS mean_reading
+    FROM hour_records WHERE time IS NOT NULL AND {_VALID_HOUR} GROUP BY ALL
+),
+ends AS (SELECT sensor, min(hour) AS first, max(hour) AS last FROM hours GROUP BY sensor),
+every AS (SELECT sensor, unnest(generate_series(first, last, INTERVAL 1 HOUR)) AS hour FROM ends)
+SELECT sensor, hour, coalesce(n, 0) AS n, mean_reading,
+       last_value(mean_reading IGNORE NULLS) OVER (PARTITION BY sensor ORDER BY hour) AS filled_reading
+FROM every LEFT JOIN hours USING (sensor, hour)
+"""

@@ -68,6 +68,12 @@ def session_activity_per_device(spark: SparkSession, data_dir: str, gap_minutes:
     """Per device, runs of readings with no gap longer than ``gap_minutes``: start, end and count."""
     return readings.device_sessions(_readings(spark, data_dir), gap_minutes)
 
+
+def activity_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, the episodes of one unbroken activity: what, from when to when, over how many readings."""
+    return readings.activity_episodes(_readings(spark, data_dir))
+
+
 # DuckDB statements of the reading jobs, used by the tests as oracles.
 _EVENT_TIME = "make_timestamp(Creation_Time // 1000)"
 
@@ -110,3 +116,15 @@ numbered AS (
 SELECT Device, make_timestamp(min(us)) AS session_start, make_timestamp(max(us)) AS session_end, count(*) AS n
 FROM numbered GROUP BY Device, session
 """
+
+EPISODES_SQL = f"""
+WITH samples AS (SELECT DISTINCT Device, "Index", Creation_Time, gt FROM activity_readings),
+marked AS (
+    SELECT *, CASE WHEN row_number() OVER w > 1 AND gt IS NOT DISTINCT FROM lag(gt) OVER w THEN 0 ELSE 1 END AS starts
+    FROM samples WINDOW w AS (PARTITION BY Device ORDER BY Creation_Time, "Index")
+),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY Device ORDER BY Creation_Time, "Index") AS episode FROM marked)
+SELECT Device, arg_min("Index", (Creation_Time, "Index")) AS first_index, arg_max("Index", (Creation_Time, "Index")) AS last_index, gt,
+       make_timestamp(min(Creation_Time) // 1000) AS start_time, make_timestamp(max(Creation_Time) // 1000) AS end_time, count(*) AS n
+FROM numbered GROUP BY Device, episode, gt
+"""

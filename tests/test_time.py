@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,3 +59,23 @@ def test_hourly_rollup_and_label_range(spark):
         [(base - 1, "a"), (base, "a"), (base + 2 * 3600 * 10**9 - 1, None), (base + 2 * 3600 * 10**9, "a")], "Creation_Time long, gt string"
     )
     assert rows(timeops.label_count_in_hour_range(r, "25030912", "25030913")) == sorted([("a", 1), (None, 1)], key=repr)
+
+
+@pytest.mark.parametrize("chunk_hours", [1, 5, 720])
+def test_series_has_no_gaps_and_carries_the_last_mean(spark, chunk_hours):
+    some, start = random.Random(chunk_hours), dt.datetime(2024, 12, 30)
+    # Made-up records over several weeks, with hours that hold no number and times that do not parse.
+    made = [(s, some.choice([0, 1, 2, 30, 500]) * some.randrange(3) + 3 * s, some.choice([None, None, 1.0, 2.5])) for s in range(3) for _ in range(12)]
+    records = [(f"s{s}", (start + dt.timedelta(hours=h)).strftime("%y%m%d%H"), v) for s, h, v in made]
+    df = spark.createDataFrame([*records, ("s0", "25022912", 9.0), ("s9", None, 9.0)], "sensor string, time string, reading double")
+    want = []
+    for s in range(3):
+        hours, last = {h for n, h, _ in made if n == s}, None
+        for h in range(min(hours), max(hours) + 1):
+            here = [v for n, at, v in made if (n, at) == (s, h)]
+            known = [v for v in here if v is not None]
+            mean = sum(known) / len(known) if known else None
+            last = last if mean is None else mean
+            want.append((f"s{s}", start + dt.timedelta(hours=h), len(here), mean, last))
+    assert rows(timeops.sensor_hour_series(df, chunk_hours)) == rows(want)
+    assert timeops.sensor_hour_series(df.limit(0)).count() == 0
