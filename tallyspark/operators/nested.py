@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tallyspark.functions.jsonschema import INTEREST_SCHEMA, with_strict_json
 from tallyspark.functions.timefmt import check_day_bound
+from tallyspark.session import ensure_checkpoint_dir
 
 
 def rows_to_json(df: DataFrame) -> DataFrame:
@@ -95,6 +96,38 @@ def interest_popularity(elements: DataFrame) -> DataFrame:
     )
 
 
+def interest_pairs(elements: DataFrame, block: int = 512) -> DataFrame:
+    """Pairs of interests that at least one id holds active together.
+
+    Returns ``interest_a, interest_b, both_ids, overlap``, the names in code-point
+    order. ``overlap`` is ``both_ids`` over the ids that hold at least one of the two.
+
+    An id with many interests has very many pairs. Its names are therefore dealt into
+    blocks of about ``block`` by a hash, and every two of its blocks meet in a group of
+    their own. So the pairs of one id are spread over many tasks, and are counted
+    there before they are shuffled.
+    """
+    ensure_checkpoint_dir(elements.sparkSession)
+    held = elements.where("isActive AND id IS NOT NULL AND interest IS NOT NULL").select("id", "interest").distinct().checkpoint(eager=True)
+    holders = held.groupBy("interest").agg(F.count(F.lit(1)).alias("_ids"))
+    sizes = held.groupBy("id").agg(F.ceil(F.count(F.lit(1)) / block).alias("_blocks")).where("_blocks > 0")
+    blocks = (
+        held.join(sizes, "id")
+        .groupBy("id", "_blocks", F.pmod(F.xxhash64("interest"), F.col("_blocks")).alias("_own"))
+        .agg(F.collect_list("interest").alias("_names"))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)))
+        .select("id", "_own", "_names", F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high"))
+    )
+    low = blocks.where("_own = _low").select("id", "_low", "_high", F.col("_names").alias("_a"))
+    high = blocks.where("_own = _high").select("id", "_low", "_high", F.col("_names").alias("_b"))
+    met = low.join(high, ["id", "_low", "_high"]).select("_low", "_high", F.explode("_a").alias("_a"), "_b").select("_low", "_high", "_a", F.explode("_b").alias("_b"))
+    # Within one block each pair comes in both orders, so one of them goes.
+    pairs = met.where("_low < _high OR _a < _b").groupBy(F.least("_a", "_b").alias("interest_a"), F.greatest("_a", "_b").alias("interest_b")).agg(F.count(F.lit(1)).alias("both_ids"))
+    of_a, of_b = (holders.select(F.col("interest").alias(f"interest_{side}"), F.col("_ids").alias(f"_{side}")) for side in "ab")
+    either = F.col("_a") + F.col("_b") - F.col("both_ids")
+    return pairs.join(of_a, "interest_a").join(of_b, "interest_b").select("interest_a", "interest_b", "both_ids", (F.col("both_ids") / either).alias("overlap"))
+
+
 def interest_activity_in_range(elements: DataFrame, start: str, end: str) -> DataFrame:
     """Elements with at least one ``yyMMdd`` time between ``start`` and ``end``, inclusive.
 

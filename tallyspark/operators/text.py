@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyspark.functions.text import keyword_mentions, token_lengths, tokens
+from tallyspark.session import ensure_checkpoint_dir
 
 
 def tokenize(lines: DataFrame, text_col: str = "value") -> DataFrame:
@@ -45,6 +46,21 @@ def keyed_word_count(df: DataFrame, key_col: str, text_col: str) -> DataFrame:
     return words.groupBy(key_col, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def keyed_word_weights(df: DataFrame, key_col: str, text_col: str) -> DataFrame:
+    """Per key and token, its occurrences ``n`` and its ``weight``: how typical it is of that key.
+
+    The weight is ``n * ln((K + 1) / (k + 1))``, where K keys have tokens at all and k of
+    them use this one. So a token that every key uses weighs 0. Both counts come from
+    the token counts, which are written once to the checkpoint folder.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = keyed_word_count(df, key_col, text_col).checkpoint(eager=True)
+    keys = counts.select(key_col).distinct().count()
+    users = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_keys"))
+    weight = F.col("n") * F.log(F.lit(keys + 1.0) / (F.col("_keys") + 1))
+    return counts.join(users, "word").select(key_col, "word", "n", weight.alias("weight"))
+
+
 def text_metrics(df: DataFrame, key_col: str, text_col: str, keyword: str = "happy") -> DataFrame:
     """Per key: longest token length, keyword mentions and average tokens per text.
 

@@ -46,6 +46,12 @@ def interest_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested.interest_popularity(elements)
 
 
+def interest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of interests that ids hold together, and how strongly their holders overlap."""
+    elements = nested.flatten_nested(nested.parse_json_valid(_lines(spark, data_dir), INTEREST_SCHEMA))
+    return nested.interest_pairs(elements)
+
+
 def interest_activity_in_range(spark: SparkSession, data_dir: str, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
     """Interest elements with at least one time string inside the date range."""
     elements = nested.flatten_nested(nested.parse_json_valid(_lines(spark, data_dir), INTEREST_SCHEMA))
@@ -138,6 +144,18 @@ FROM elements WHERE interest IS NOT NULL
 GROUP BY interest
 """
 
+INTEREST_PAIRS_SQL = f"""
+WITH {_VALID_RECORDS},
+held AS (SELECT DISTINCT id, interest FROM elements WHERE isActive AND id IS NOT NULL AND interest IS NOT NULL),
+holders AS (SELECT interest, count(*) AS ids FROM held GROUP BY interest),
+pairs AS (
+    SELECT a.interest AS interest_a, b.interest AS interest_b, count(*) AS both_ids
+    FROM held a JOIN held b ON a.id = b.id AND a.interest < b.interest GROUP BY ALL
+)
+SELECT interest_a, interest_b, both_ids, both_ids / (a.ids + b.ids - both_ids) AS overlap
+FROM pairs JOIN holders a ON a.interest = interest_a JOIN holders b ON b.interest = interest_b
+"""
+
 ACTIVITY_IN_RANGE_SQL = f"""
 WITH {_VALID_RECORDS}
 SELECT id, pos, interest, isActive, n_times

@@ -69,6 +69,11 @@ def session_activity_per_device(spark: SparkSession, data_dir: str, gap_minutes:
     return readings.device_sessions(_readings(spark, data_dir), gap_minutes)
 
 
+def activity_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled feature rows per device and 10-minute window, one starting every 5 minutes."""
+    return readings.window_features(_readings(spark, data_dir))
+
+
 def activity_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device, the episodes of one unbroken activity: what, from when to when, over how many readings."""
     return readings.activity_episodes(_readings(spark, data_dir))
@@ -128,3 +133,16 @@ SELECT Device, arg_min("Index", (Creation_Time, "Index")) AS first_index, arg_ma
        make_timestamp(min(Creation_Time) // 1000) AS start_time, make_timestamp(max(Creation_Time) // 1000) AS end_time, count(*) AS n
 FROM numbered GROUP BY Device, episode, gt
 """
+
+WINDOW_FEATURES_SQL = """
+WITH samples AS (
+    SELECT DISTINCT Device, "Index", (Creation_Time // 1000) // 300000000 AS pane, gt, x, y, z
+    FROM activity_readings WHERE isfinite(x) AND isfinite(y) AND isfinite(z)
+),
+windows AS (SELECT *, pane AS w FROM samples UNION ALL SELECT *, pane - 1 FROM samples),
+labels AS (SELECT Device, w, gt, count(*) AS votes FROM windows WHERE gt IS NOT NULL GROUP BY ALL),
+chosen AS (SELECT DISTINCT ON (Device, w) Device, w, gt AS label FROM labels ORDER BY Device, w, votes DESC, gt)
+SELECT Device, make_timestamp(w * 300000000) AS window_start, count(*) AS n, avg(x) AS mean_x, avg(y) AS mean_y, avg(z) AS mean_z,
+       stddev_pop(x) AS sd_x, stddev_pop(y) AS sd_y, stddev_pop(z) AS sd_z, avg(sqrt(x * x + y * y + z * z)) AS mean_magnitude, any_value(label) AS label
+FROM windows LEFT JOIN chosen USING (Device, w) GROUP BY Device, w
+"""

@@ -30,6 +30,11 @@ def teacher_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.select("teacher", "word", "n")
 
 
+def teacher_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of each teacher's report cards, weighed by how typical it is of that teacher."""
+    return text.keyed_word_weights(read_table(spark, data_dir, "report_cards"), "teacher", "report")
+
+
 def report_card_metrics(spark: SparkSession, data_dir: str, keyword: str = "happy") -> DataFrame:
     """Per teacher: longest word, keyword mentions and average words per card."""
     return text.text_metrics(read_table(spark, data_dir, "report_cards"), "teacher", "report", keyword)
@@ -68,6 +73,12 @@ FROM (SELECT teacher, unnest({_TOKENS.format(c='report')}) AS word FROM report_c
 GROUP BY teacher, word
 """
 
+WORD_WEIGHTS_SQL = f"""
+WITH counts AS ({WORD_COUNTS_PER_TEACHER_SQL})
+SELECT teacher, word, n, n * ln(((SELECT count(DISTINCT teacher) FROM counts) + 1) / (count(*) OVER (PARTITION BY word) + 1)) AS weight
+FROM counts
+"""
+
 REPORT_METRICS_SQL = f"""
 SELECT teacher,
        CAST(max(coalesce(list_max(list_transform(w, lambda x: length(x))), 0)) AS BIGINT) AS longest_word,

@@ -181,3 +181,19 @@ def test_ingest_and_keep_all_hold_exactly_the_valid_records(spark, data_root, fo
     for r in kept:
         if _strict_valid(r.value):
             assert _spark_record(r.parsed) == _as_record(r.value)
+
+
+@pytest.mark.parametrize("block", [3, 512])
+def test_interest_pairs_equal_brute_force(spark, block):
+    # Made-up elements: one id holds nearly everything, some flags and names are missing, rows repeat.
+    some, names = random.Random(block), [f"n{i}" for i in range(25)] + ["Chess", "chess", " chess", "é"]
+    rows_in = [("all", n, True) for n in names] + [(f"i{some.randrange(12)}", some.choice([*names, None]), some.choice([True, True, False, None])) for _ in range(150)]
+    rows_in += [(None, "chess", True), ("alone", "only here", True), *rows_in[:20]]
+    held = {}
+    for i, name, active in rows_in:
+        if active and i is not None and name is not None:
+            held.setdefault(name, set()).add(i)
+    want = [(a, b, len(held[a] & held[b]), len(held[a] & held[b]) / len(held[a] | held[b])) for a in held for b in held if a < b and held[a] & held[b]]
+    df = spark.createDataFrame(rows_in, "id string, interest string, isActive boolean")
+    assert rows(nested.interest_pairs(df, block)) == rows(want)
+    assert nested.interest_pairs(df.limit(0)).count() == 0

@@ -1,3 +1,5 @@
+import math
+
 from tallyspark.functions.text import tokens
 from tallyspark.operators import text
 from tests.helpers import rows
@@ -91,3 +93,11 @@ def test_approx_top_words_guarantees(spark):
             assert w not in est
     for w, e in est.items():
         assert abs(e - exact[w]) <= support * total / 2
+
+
+def test_words_of_every_key_weigh_nothing(spark):
+    cards = [("a", "so happy"), ("a", "so so"), ("b", "so kind "), ("c", " so"), ("d", None), ("e", "   ")]
+    got = {(r.k, r.word): (r.n, r.weight) for r in text.keyed_word_weights(spark.createDataFrame(cards, "k string, t string"), "k", "t").collect()}
+    once = math.log(4 / 2)
+    assert got == {("a", "so"): (3, 0.0), ("b", "so"): (1, 0.0), ("c", "so"): (1, 0.0), ("a", "happy"): (1, once), ("b", "kind"): (1, once), ("c", ""): (1, once)}
+    assert text.keyed_word_weights(spark.createDataFrame(cards[4:], "k string, t string"), "k", "t").count() == 0
