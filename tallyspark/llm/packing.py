@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,9 @@ END = 0  # the id after each document
 # How the vocabulary's texts are split before merging: contractions, words, numbers, symbols, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Texts that are one id each, whatever stands around them.
+ADDED = {"<|endoftext|>": 50256}
+
 # First bytes of white space beyond ASCII in UTF-8.
 MAY_BE_SPACE = SPACE.copy()
 MAY_BE_SPACE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
@@ -44,7 +49,8 @@ class BatchEncoder:
 
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED)
+        ranks |= {token.encode(): i for token, i in ADDED.items()}
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.token_bytes[list(ranks.values())] = [len(token) for token in ranks]
 
@@ -52,7 +58,8 @@ class BatchEncoder:
         """All ids in a row and the n + 1 offsets of the texts in them.
 
         A space before anything but white space always begins a new token, so the
-        texts are cut there and the distinct parts encoded as one text.
+        texts are cut there and the distinct parts encoded as one text. Only a space
+        before an added token may belong to the white space before it.
         """
         data, offsets = text_bytes(texts)
         if not len(data):
@@ -60,6 +67,10 @@ class BatchEncoder:
         cut = np.zeros(len(data), bool)
         cut[:-1] = (data[:-1] == 0x20) & ~MAY_BE_SPACE[data[1:]]
         cut[offsets[1:-1][offsets[1:-1] > 0] - 1] = False
+        raw = data.tobytes()
+        added = [found.start() for token in ADDED for found in re.finditer(re.escape(token.encode()), raw)]
+        cut[[at - 1 for at in added if at]] = False
+        encode = partial(self.encoding.encode, allowed_special="all") if added else self.encoding.encode_ordinary
         heads = np.unique(offsets[:-1][offsets[:-1] < offsets[1:]])
         begins = np.zeros(len(data), bool)
         begins[heads] = True
@@ -74,16 +85,16 @@ class BatchEncoder:
         which[order] = np.cumsum(new) - 1
         distinct = order[new]
         led = cut[starts[distinct]]
-        raw, parts = data.tobytes(), []
+        parts = []
         joined = b"".join([raw[s:e] for s, e in zip(starts[distinct[led]].tolist(), ends[distinct[led]].tolist())])
-        ids = np.array(self.encoding.encode_ordinary(joined.decode()), np.uint32)
+        ids = np.array(encode(joined.decode()), np.uint32)
         edges = np.concatenate([[0], np.cumsum((ends - starts)[distinct[led]])])
         bounds = np.searchsorted(np.concatenate([[0], np.cumsum(self.token_bytes[ids])]), edges)
         first, count = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
         first[led], count[led] = bounds[:-1], np.diff(bounds)
         total = len(ids)
         for i in np.flatnonzero(~led):
-            parts.append(self.encoding.encode_ordinary(raw[starts[distinct[i]] : ends[distinct[i]]].decode()))
+            parts.append(encode(raw[starts[distinct[i]] : ends[distinct[i]]].decode()))
             first[i], count[i] = total, len(parts[-1])
             total += len(parts[-1])
         ids = np.concatenate([ids, *[np.array(p, np.uint32) for p in parts]])
