@@ -51,14 +51,18 @@ def term_indicators(column: pa.Array, dims: int, pairs: bool = False, stems: tup
     return found // dims, found % dims
 
 
-def labelled_indicators(docs: DataFrame, labels: DataFrame, label: str, dims: int, **terms) -> DataFrame:
-    """``doc_id``, ``label`` and ``features`` of every document with a label of 0 or 1.
+def labelled_indicators(docs: DataFrame, labels: DataFrame, label: str, dims: int, limit: int, **terms) -> DataFrame:
+    """``doc_id``, ``label`` and ``features`` of about ``limit`` documents with a label of 0 or 1 at most.
 
-    ``terms`` are the options of ``term_indicators``.
-    A document labelled more than once takes the larger label.
+    They are chosen by a hash of their id before any text is read, so the choice does
+    not depend on partitions or order, and the labels that go to all tasks stay few.
+    ``terms`` are the options of ``term_indicators``. A document labelled more than
+    once takes the larger label.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
-    joined = docs.select("doc_id", "text").join(known, "doc_id")
+    share = min(1.0, limit / max(known.count(), 1))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < max(int(share * 1_000_000), 1))
+    joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -70,29 +74,11 @@ def labelled_indicators(docs: DataFrame, labels: DataFrame, label: str, dims: in
     return joined.select("doc_id", "label", "text").mapInArrow(extract, f"doc_id {kind}, label int, features array<int>")
 
 
-def class_counts(rows: DataFrame, dims: int) -> tuple[np.ndarray, np.ndarray]:
-    """How many rows of each class hold each feature, and how many rows each class has.
-
-    Every task sums its rows first, so at most ``dims`` sums per task are shuffled and
-    ``dims`` rows reach the driver.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((dims + 1, 2), np.int64)
-        for batch in batches:
-            labels, features = batch.column("label").to_numpy(), batch.column("features")
-            per_feature = np.repeat(labels, np.diff(features.offsets.to_numpy()))
-            for label in (0, 1):
-                sums[:dims, label] += np.bincount(features.flatten().to_numpy()[per_feature == label], minlength=dims)
-                sums[dims, label] += (labels == label).sum()
-        held = np.flatnonzero(sums.sum(axis=1))
-        yield pa.record_batch([pa.array(held), pa.array(sums[held, 0]), pa.array(sums[held, 1])], names=["feature", "zeros", "ones"])
-
-    partial = rows.select("label", "features").mapInArrow(count, "feature long, zeros long, ones long")
-    found = partial.groupBy("feature").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toPandas()
-    sums = np.zeros((dims + 1, 2))
-    sums[found.feature] = found[["zeros", "ones"]]
-    return sums[:dims], sums[dims]
+def class_counts(labels: np.ndarray, offsets: np.ndarray, features: np.ndarray, dims: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many rows of each class hold each feature, and how many rows each class has."""
+    per_feature = np.repeat(labels, np.diff(offsets))
+    held = [np.bincount(features[per_feature == label], minlength=dims) for label in (0, 1)]
+    return np.stack(held, axis=1).astype(float), np.bincount(labels, minlength=2).astype(float)
 
 
 def contrast(held: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -102,14 +88,8 @@ def contrast(held: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return (shares[:, 1] - shares[:, 0]) / np.sqrt(np.maximum(common * (1 - common), 1e-12) * (1 / np.maximum(rows, 1)).sum())
 
 
-def fit_on_sample(rows: DataFrame, fit: Callable[[np.ndarray, np.ndarray, np.ndarray], bytes], limit: int) -> bytes:
-    """Run ``fit(labels, offsets, features)`` in one task over about ``limit`` rows at most.
-
-    The rows are chosen by a hash of their id, so the choice does not depend on
-    partitions or order.
-    """
-    share = min(1.0, limit / max(rows.count(), 1))
-    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < max(int(share * 1_000_000), 1)).withColumn("_all", F.lit(0))
+def fit_in_one_task(rows: DataFrame, fit: Callable[[np.ndarray, np.ndarray, np.ndarray], bytes]) -> bytes:
+    """Run ``fit(labels, offsets, features)`` in one task over labelled rows of bounded number."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
@@ -117,7 +97,7 @@ def fit_on_sample(rows: DataFrame, fit: Callable[[np.ndarray, np.ndarray, np.nda
         model = fit(table.column("label").to_numpy(), features.offsets.to_numpy().astype(np.int64), features.values.to_numpy().astype(np.int64))
         return pa.table({"model": pa.array([model], pa.binary())})
 
-    found = chosen.groupBy("_all").applyInArrow(run, "model binary").first()
+    found = rows.withColumn("_all", F.lit(0)).groupBy("_all").applyInArrow(run, "model binary").first()
     return fit(np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.int64)) if found is None else bytes(found.model)
 
 

@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.features import class_counts, fit_on_sample, held_out, labelled_indicators, score_texts
-from tallyspark.llm.tables import documents, stored
+from tallyspark.llm.features import class_counts, fit_in_one_task, held_out, labelled_indicators, score_texts
+from tallyspark.llm.tables import documents
 
 DIMS = 1 << 18
 TERMS = {"pairs": True}
@@ -92,10 +92,13 @@ def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", fit_rows: int = FIT_ROWS) -> SupportVectors:
-    """Count n-grams over every labelled document, then fit on about ``fit_rows`` of them at most."""
-    rows = stored(labelled_indicators(docs, labels, label, DIMS, **TERMS), "indicators")
-    ratios = log_count_ratios(class_counts(rows, DIMS)[0])
-    return pickle.loads(fit_on_sample(rows, lambda *sample: pickle.dumps(fit_support_vectors(*sample, ratios)), fit_rows))
+    """Count n-grams over about ``fit_rows`` labelled documents at most, and fit on them."""
+
+    def fit(classes: np.ndarray, offsets: np.ndarray, features: np.ndarray) -> bytes:
+        ratios = log_count_ratios(class_counts(classes, offsets, features, DIMS)[0])
+        return pickle.dumps(fit_support_vectors(classes, offsets, features, ratios))
+
+    return pickle.loads(fit_in_one_task(labelled_indicators(docs, labels, label, DIMS, fit_rows, **TERMS), fit))
 
 
 def score_quality(docs: DataFrame, model: SupportVectors) -> DataFrame:

@@ -16,8 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.features import class_counts, contrast, fit_on_sample, held_out, labelled_indicators, score_texts
-from tallyspark.llm.tables import documents, stored
+from tallyspark.llm.features import class_counts, contrast, fit_in_one_task, held_out, labelled_indicators, score_texts
+from tallyspark.llm.tables import documents
 
 DIMS = 1 << 17
 TERMS = {"lower": True, "stems": (4, 6)}
@@ -86,24 +86,50 @@ def fit_machine(labels: np.ndarray, offsets: np.ndarray, features: np.ndarray, d
     return model
 
 
-def train_machine(docs: DataFrame, labels: DataFrame, label: str = "toxic", fit_rows: int = FIT_ROWS, errors: float = 4.0) -> FactorizationMachine:
-    """Learn from every labelled document which terms differ between the classes, then fit the machine on them.
+def telling_terms(labels: np.ndarray, offsets: np.ndarray, features: np.ndarray, errors: float = 4.0, pair_errors: float = 12.0, common: int = 1000) -> np.ndarray:
+    """Which terms can tell the classes apart, alone or in pairs.
 
-    A term takes part if its share differs by more than ``errors`` standard errors.
-    The fit itself uses about ``fit_rows`` documents at most. Without labelled
-    documents every score is 0.5.
+    A term takes part if its share differs between the classes by more than ``errors``
+    standard errors. Terms that are as frequent in both classes may still matter
+    together. So of the ``common`` most frequent terms, those take part as well that
+    go together with another one in one class but not in the other.
+    """
+    held, rows = class_counts(labels, offsets, features, DIMS)
+    kept = np.abs(contrast(held, rows)) > errors
+    if rows.min() < 2:
+        return kept
+    often = np.argsort(-held.sum(axis=1), kind="stable")[:common]
+    column = np.full(DIMS, -1)
+    column[often] = np.arange(len(often))
+    row, at = np.repeat(np.arange(len(labels)), np.diff(offsets)), column[features]
+    joint, noise = 0.0, 1e-12
+    for label in (0, 1):
+        present = np.zeros((len(labels), len(often)), np.float32)
+        present[row[at >= 0], at[at >= 0]] = 1
+        present = present[labels == label]
+        present -= present.mean(axis=0)
+        joint = present.T @ present / len(present) - joint
+        noise = noise + np.outer(present.var(axis=0), present.var(axis=0)) / len(present)
+    together = np.abs(joint) / np.sqrt(noise)
+    np.fill_diagonal(together, 0)
+    kept[often[together.max(axis=0) > pair_errors]] = True
+    return kept
+
+
+def train_machine(docs: DataFrame, labels: DataFrame, label: str = "toxic", fit_rows: int = FIT_ROWS) -> FactorizationMachine:
+    """Fit the machine to the telling terms of about ``fit_rows`` labelled documents at most.
+
+    Without labelled documents every score is 0.5.
     """
-    rows = stored(labelled_indicators(docs, labels, label, DIMS, **TERMS), "indicators")
-    kept = np.abs(contrast(*class_counts(rows, DIMS))) > errors
 
     def fit(classes: np.ndarray, offsets: np.ndarray, features: np.ndarray) -> bytes:
+        kept = telling_terms(classes, offsets, features)
         used = kept[features]
-        ends = np.concatenate([[0], np.cumsum(used)])[offsets]
-        return pickle.dumps(fit_machine(classes, ends, features[used], epochs=20))
+        model = fit_machine(classes, np.concatenate([[0], np.cumsum(used)])[offsets], features[used], epochs=20)
+        model.weights, model.factors = np.where(kept, model.weights, 0), np.where(kept[:, None], model.factors, 0)
+        return pickle.dumps(model)
 
-    model = pickle.loads(fit_on_sample(rows, fit, fit_rows))
-    model.weights, model.factors = np.where(kept, model.weights, 0), np.where(kept[:, None], model.factors, 0)
-    return model
+    return pickle.loads(fit_in_one_task(labelled_indicators(docs, labels, label, DIMS, fit_rows, **TERMS), fit))
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:

@@ -12,6 +12,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyspark.llm import components, fingerprints, jaccard_join, packing, passages, quality, repeats, sentencepieces, surrogates, toxicity, vector_search
@@ -184,6 +185,29 @@ def test_packing_places_every_id_once(docs, texts):
         assert end <= 64
 
 
+def test_added_tokens_are_one_id():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder, mark, some = packing.BatchEncoder(packing.rank_file()), "<|endoftext|>", random.Random(3)
+    texts = [mark, mark * 2, f"a{mark}", f"{mark}a", f"a  {mark}  b", f" {mark} ", None, ""]
+    texts += ["".join(some.choices([mark, " ", "  ", "\n", "a cat", " dog", "'s", "<|endof", "text|>", "é"], k=9)) for _ in range(500)]
+    ids, ends = encoder(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_terms_that_are_toxic_only_together_are_learned(spark):
+    # Made-up texts: toxic if they hold both marks or neither, so neither mark tells anything by itself.
+    some, made = random.Random(8), []
+    for i in range(800):
+        marks = [some.random() < 0.5 for _ in range(2)]
+        made.append((i, " ".join(some.sample(WORDS, 8) + ["blixt"] * marks[0] + ["quorl"] * marks[1]), int(marks[0] == marks[1])))
+    docs = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    model = toxicity.train_machine(docs, docs.select("doc_id", "toxic"))
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
+    assert sum((scores[i] >= 0.5) == toxic for i, _, toxic in made) > 0.9 * len(made)
+
+
 def test_best_filling_is_closest():
     assert packing.best_filling({5: 2, 4: 1, 3: 1}, 12) == {5: 1, 4: 1, 3: 1}
     assert packing.best_filling({7: 3}, 20) == {7: 2}
