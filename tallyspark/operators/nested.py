@@ -7,7 +7,7 @@ Spark's JSON reader inside the JVM; nothing runs per row in Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,6 +128,22 @@ def interest_pairs(elements: DataFrame, block: int = 512) -> DataFrame:
     return pairs.join(of_a, "interest_a").join(of_b, "interest_b").select("interest_a", "interest_b", "both_ids", (F.col("both_ids") / either).alias("overlap"))
 
 
+def recommend_interests(elements: DataFrame, most: int = 5) -> DataFrame:
+    """Per id, the interests it does not hold that most often go together with those it holds.
+
+    Returns ``id, position, interest, score``, at most ``most`` rows per id. The score of
+    an interest sums, over the held ones, how many ids hold both. Ties go to the first
+    name in code-point order.
+    """
+    held = elements.where("isActive AND id IS NOT NULL AND interest IS NOT NULL").select("id", "interest").distinct()
+    pairs = interest_pairs(elements).select("interest_a", "interest_b", "both_ids").checkpoint(eager=True)
+    both_ways = pairs.toDF("interest", "other", "both_ids").union(pairs.select("interest_b", "interest_a", "both_ids"))
+    scores = held.join(both_ways, "interest").groupBy("id", F.col("other").alias("interest")).agg(F.sum("both_ids").alias("score"))
+    best = Window.partitionBy("id").orderBy(F.desc("score"), "interest")
+    new = scores.join(held, ["id", "interest"], "left_anti").withColumn("position", F.row_number().over(best))
+    return new.where(F.col("position") <= most).select("id", "position", "interest", "score")
+
+
 def interest_activity_in_range(elements: DataFrame, start: str, end: str) -> DataFrame:
     """Elements with at least one ``yyMMdd`` time between ``start`` and ``end``, inclusive.
 

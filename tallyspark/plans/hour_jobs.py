@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import timeops
+from tallyspark.operators.ranks import keyed_outliers
 from tallyspark.sources.files import read_table
 
 HOUR_START = "25030912"
@@ -28,6 +29,12 @@ def hourly_sensor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeops.hourly_sensor_rollup(read_table(spark, data_dir, "hour_records"))
 
 
+def sensor_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour records whose reading lies far outside what their sensor usually reports."""
+    found = keyed_outliers(read_table(spark, data_dir, "hour_records").select("rec_id", "sensor", "reading"), "sensor", "reading")
+    return found.select("rec_id", "sensor", "reading", "low", "high")
+
+
 def sensor_hour_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, every hour from the first to the last one, gaps filled with the last known mean."""
     return timeops.sensor_hour_series(read_table(spark, data_dir, "hour_records"))
@@ -63,3 +70,16 @@ SELECT sensor, hour, coalesce(n, 0) AS n, mean_reading,
        last_value(mean_reading IGNORE NULLS) OVER (PARTITION BY sensor ORDER BY hour) AS filled_reading
 FROM every LEFT JOIN hours USING (sensor, hour)
 """
+
+SENSOR_OUTLIERS_SQL = """
+WITH ranked AS (
+    SELECT sensor, reading, row_number() OVER (PARTITION BY sensor ORDER BY reading) AS r, count(*) OVER (PARTITION BY sensor) AS n
+    FROM hour_records WHERE isfinite(reading)
+),
+quartiles AS (
+    SELECT sensor, max(reading) FILTER (r = (n + 3) // 4) AS q1, max(reading) FILTER (r = (3 * n + 3) // 4) AS q3 FROM ranked GROUP BY sensor
+),
+limits AS (SELECT sensor, q1 - 1.5::DOUBLE * (q3 - q1) AS low, q3 + 1.5::DOUBLE * (q3 - q1) AS high FROM quartiles)
+SELECT rec_id, sensor, reading, low, high FROM hour_records JOIN limits USING (sensor)
+WHERE isfinite(reading) AND (reading < low OR reading > high)
+"""

@@ -52,6 +52,11 @@ def interest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested.interest_pairs(elements)
 
 
+def interest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five interests each id is most likely to share with ids like it."""
+    return nested.recommend_interests(nested.flatten_nested(nested.parse_json_valid(_lines(spark, data_dir), INTEREST_SCHEMA)))
+
+
 def interest_activity_in_range(spark: SparkSession, data_dir: str, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
     """Interest elements with at least one time string inside the date range."""
     elements = nested.flatten_nested(nested.parse_json_valid(_lines(spark, data_dir), INTEREST_SCHEMA))
@@ -156,6 +161,18 @@ SELECT interest_a, interest_b, both_ids, both_ids / (a.ids + b.ids - both_ids) A
 FROM pairs JOIN holders a ON a.interest = interest_a JOIN holders b ON b.interest = interest_b
 """
 
+RECOMMENDATIONS_SQL = f"""
+WITH {_VALID_RECORDS},
+held AS (SELECT DISTINCT id, interest FROM elements WHERE isActive AND id IS NOT NULL AND interest IS NOT NULL),
+pairs AS (SELECT a.interest AS a, b.interest AS b, count(*) AS both_ids FROM held a JOIN held b ON a.id = b.id AND a.interest != b.interest GROUP BY ALL),
+scores AS (SELECT id, b AS interest, CAST(sum(both_ids) AS BIGINT) AS score FROM held JOIN pairs ON interest = a GROUP BY ALL),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY id ORDER BY score DESC, interest) AS INTEGER) AS position
+    FROM scores ANTI JOIN held USING (id, interest)
+)
+SELECT id, position, interest, score FROM ranked WHERE position <= 5
+"""
+
 ACTIVITY_IN_RANGE_SQL = f"""
 WITH {_VALID_RECORDS}
 SELECT id, pos, interest, isActive, n_times

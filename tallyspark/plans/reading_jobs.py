@@ -12,6 +12,7 @@ from tallyspark.sources.files import read_table
 HOUR_START = "25030912"
 HOUR_END = "25030913"
 SESSION_GAP_MINUTES = 5
+LATE_MINUTES = (1, 10, 60, 240)
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +75,11 @@ def activity_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.window_features(_readings(spark, data_dir))
 
 
+def reading_lateness_report(spark: SparkSession, data_dir: str, delays: tuple[int, ...] = LATE_MINUTES) -> DataFrame:
+    """Per device, how many readings arrive later than each delay, to choose a watermark by."""
+    return readings.reading_lateness(_readings(spark, data_dir), delays)
+
+
 def activity_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device, the episodes of one unbroken activity: what, from when to when, over how many readings."""
     return readings.activity_episodes(_readings(spark, data_dir))
@@ -146,3 +152,13 @@ SELECT Device, make_timestamp(w * 300000000) AS window_start, count(*) AS n, avg
        stddev_pop(x) AS sd_x, stddev_pop(y) AS sd_y, stddev_pop(z) AS sd_z, avg(sqrt(x * x + y * y + z * z)) AS mean_magnitude, any_value(label) AS label
 FROM windows LEFT JOIN chosen USING (Device, w) GROUP BY Device, w
 """
+
+LATENESS_SQL = f"""
+WITH samples AS (SELECT DISTINCT Device, "Index", Arrival_Time, Creation_Time // 1000 AS us FROM activity_readings),
+late AS (
+    SELECT Device, coalesce(greatest(max(us) OVER (ORDER BY Arrival_Time RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - us, 0), 0) AS by_us
+    FROM samples
+)
+SELECT Device, delay_minutes, count(*) AS readings, count(*) FILTER (by_us > delay_minutes * 60000000) AS late
+FROM late, (SELECT unnest([{', '.join(map(str, LATE_MINUTES))}])::BIGINT AS delay_minutes) GROUP BY ALL
+"""
