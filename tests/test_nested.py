@@ -198,3 +198,13 @@ def test_interest_pairs_equal_brute_force(spark, block):
     df = spark.createDataFrame(rows_in, "id string, interest string, isActive boolean")
     assert rows(nested.interest_pairs(df, block)) == rows(want)
     assert nested.interest_pairs(df.limit(0)).count() == 0
+
+
+def test_recommendations_are_new_and_best_first(spark):
+    # Made-up elements; "chess" goes with "go" twice and with "art" and "bridge" once each.
+    held = {"i1": ["chess", "go"], "i2": ["chess", "go", "art"], "i3": ["chess", "bridge"], "i4": ["chess"], "i5": ["alone"]}
+    df = spark.createDataFrame([(i, n, True) for i, ns in held.items() for n in ns * 2] + [("i4", "go", False)], "id string, interest string, isActive boolean")
+    got = {(r.id, r.position): (r.interest, r.score) for r in nested.recommend_interests(df, 2).collect()}
+    assert got == {
+        ("i1", 1): ("art", 2), ("i1", 2): ("bridge", 1), ("i2", 1): ("bridge", 1), ("i3", 1): ("go", 2), ("i3", 2): ("art", 1), ("i4", 1): ("go", 2), ("i4", 2): ("art", 1),
+    }
