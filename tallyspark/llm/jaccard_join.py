@@ -14,15 +14,16 @@ The join is exact and never compares all pairs.
    is how many texts can share a subset at most: the spread of its rarest run.
 4. Candidates are verified by their exact intersection.
 
-A subset that many texts share (a group of near copies) links them to one of
-them first. Where such a group does not fall into one component, its sets are
-compared block by block, and only links between components come out. So no link
-is lost, and no task or table holds all pairs of a group.
+Links inside a component change nothing, so groups of near copies are joined first:
+each set is verified against one other set that shares one of a few of its subsets.
+The full index then gives only candidates from different components. Where many sets
+share a subset and still lie in several components, they are compared block by block.
+So no link is lost, and no task or table holds all pairs of a group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,8 @@ from tallyspark.llm.textbytes import distinct_pairs, mix, shingle_hashes, slices
 
 WIDTH = 5
 PERCENT = 75
-CROWD = 6  # texts on one subset beyond which they are linked through one of them first
+CROWD = 6  # sets on one subset beyond which one of each component is a candidate first
+PILOTS = 8  # subsets of a set by which near copies are joined before the full search
 
 
 def set_keys(texts: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
@@ -80,15 +82,16 @@ def _allocate(full: np.ndarray, deleted: np.ndarray, need: int) -> np.ndarray:
     return np.where((cover == 1) & ~convex, 2, cover)
 
 
-def signatures(total: int, hashes: np.ndarray, spread: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Subset signatures of one set in its two size schemes, and which of them it looks up.
+def signatures(total: int, hashes: np.ndarray, spread: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Subset signatures of one set in its two size schemes, which of them it looks up, and its pilots.
 
-    ``hashes`` are the members that other sets may hold, ``total`` counts all.
+    ``hashes`` are the members that other sets may hold, ``total`` counts all. Pilots are
+    the smallest signatures of whole subsets with members, so similar sets tend to agree in one.
     """
     growth = 100 / percent
     band = int(np.floor(np.log(total) / np.log(growth) + 1e-9))
     share = (100 - percent) / (100 + percent)
-    out, lookups = [], []
+    out, lookups, whole = [], [], []
     for scheme in (band, band - 1):
         top = growth ** (scheme + 1)
         segments = int(share * (top + top * growth)) * 5 // 8 + 1
@@ -114,14 +117,15 @@ def signatures(total: int, hashes: np.ndarray, spread: np.ndarray, percent: int)
         cover = _allocate(least, (size - 1) * least + next_least, min(need, 2 * segments))
         out += [mix(sums + tag), mix(sums[segment] - member + tag[segment])]
         lookups += [cover > 0, cover[segment] > 1]
-    return np.concatenate(out), np.concatenate(lookups)
+        whole.append(out[-2][held])
+    return np.concatenate(out), np.concatenate(lookups), np.sort(np.concatenate(whole))[:PILOTS]
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of sets that share a looked-up subset.
+def _matched(sets: DataFrame, percent: int, match: Callable[..., dict[str, np.ndarray]], schema: str, pilots: bool = False) -> DataFrame:
+    """What ``match`` finds among the subsets of all ``sets``, or among their pilots only.
 
-    Of a subset with more than ``CROWD`` sets only the pairs with the first of them
-    are given; these are marked ``crowded``.
+    It gets one range of signatures at a time: the entries in order of signature, label
+    and owner, as (start of each signature, wanted, owners, labels).
     """
     buckets = 4 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = (np.arange(1, buckets, dtype=np.float64) / buckets * 2.0**64).astype(np.uint64)
@@ -131,40 +135,85 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
             parts = []
             rows = zip(batch.column("total").to_pylist(), batch.column("shared"), batch.column("spread"))
             for i, (total, shared, spread) in enumerate(rows):
-                found, wanted = signatures(total, shared.values.to_numpy().astype(np.uint64), spread.values.to_numpy(), percent)
+                found, wanted, first = signatures(total, shared.values.to_numpy().astype(np.uint64), spread.values.to_numpy(), percent)
+                if pilots:
+                    # Mixed again, so that the smallest signatures spread over all buckets.
+                    found, wanted = mix(first), np.ones(len(first), bool)
                 parts.append((found >> LOW << LOW) | (np.uint64(i << 1) | wanted.astype(np.uint64)))
             entries = np.sort(np.concatenate(parts))
-            owners = batch.column("owner").to_numpy()[((entries & MANY) >> np.uint64(1)).astype(np.int64)]
+            rows_of = ((entries & MANY) >> np.uint64(1)).astype(np.int64)
+            owners, labels = (batch.column(c).to_numpy()[rows_of] for c in ("owner", "label"))
             edges = np.concatenate([[0], np.searchsorted(entries, cuts), [len(entries)]])
-            out = [(b, entries[s:e].tobytes(), owners[s:e].tobytes()) for b, (s, e) in enumerate(zip(edges, edges[1:])) if e > s]
-            yield pa.record_batch([pa.array(c) for c in zip(*out)], names=["bucket", "entries", "owners"])
-
-    def match(table: pa.Table) -> pa.Table:
-        entries, owners = (np.concatenate([np.frombuffer(x, t) for x in table.column(c).to_pylist()]) for c, t in (("entries", np.uint64), ("owners", np.int64)))
-        order = np.lexsort((owners, entries >> LOW))
-        keys, wanted, owners = (entries >> LOW)[order], (entries[order] & np.uint64(1)).astype(bool), owners[order]
+            out = [(b, *(x[s:e].tobytes() for x in (entries, owners, labels))) for b, (s, e) in enumerate(zip(edges, edges[1:])) if e > s]
+            yield pa.record_batch([pa.array(c) for c in zip(*out)], names=["bucket", "entries", "owners", "labels"])
+
+    def read(table: pa.Table) -> pa.Table:
+        kinds = {"entries": np.uint64, "owners": np.int64, "labels": np.int64}
+        entries, owners, labels = (np.concatenate([np.frombuffer(x, t) for x in table.column(c).to_pylist()]) for c, t in kinds.items())
+        order = np.lexsort((owners, labels, entries >> LOW))
+        keys = (entries >> LOW)[order]
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        size = np.diff(np.append(first, len(keys)))
-        asked = np.repeat(np.logical_or.reduceat(wanted, first), size)
-        crowd, head = np.repeat(size > CROWD, size), np.repeat(first, size)
-        pairs = [np.stack([owners[head], owners, crowd])[:, crowd & asked]]
+        return pa.table(match(first, (entries[order] & np.uint64(1)).astype(bool), owners[order], labels[order]))
+
+    packed = sets.mapInArrow(pack, "bucket long, entries binary, owners binary, labels binary")
+    return packed.groupBy("bucket").applyInArrow(read, schema)
+
+
+def _first_candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """One pair (``a``, ``b``) at most for each set ``b``: with the smallest set that shares a pilot with it."""
+
+    def match(first: np.ndarray, wanted: np.ndarray, owners: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
+        heads = owners[np.repeat(first, np.diff(np.append(first, len(owners))))]
+        order = np.lexsort((heads, owners))
+        heads, owners = heads[order], owners[order]
+        least = np.concatenate([[True], owners[1:] != owners[:-1]]) & (heads != owners)
+        return {"a": heads[least], "b": owners[least]}
+
+    alone = sets.withColumn("label", F.col("owner"))
+    return _matched(alone, percent, match, "a long, b long", pilots=True).groupBy("b").agg(F.min("a").alias("a"))
+
+
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of sets with different labels (``label_a``, ``label_b``) that share a looked-up subset.
+
+    Of a subset with more than ``CROWD`` sets only pairs of its first set with the
+    first one of each other label are given; these are marked ``crowded``.
+    """
+
+    def match(first: np.ndarray, wanted: np.ndarray, owners: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
+        size = np.diff(np.append(first, len(owners)))
+        useful = np.logical_or.reduceat(wanted, first) & (labels[first] != labels[first + size - 1])
+        kept = np.repeat(useful, size)
+        wanted, owners, labels, size = wanted[kept], owners[kept], labels[kept], size[useful]
+        subset, head = np.repeat(np.arange(len(size)), size), np.repeat(np.cumsum(size) - size, size)
+        crowd = np.repeat(size > CROWD, size)
+        new = np.flatnonzero(crowd[1:] & (labels[1:] != labels[:-1]) & (subset[1:] == subset[:-1])) + 1
+        left, right = [head[new]], [new]
         for step in range(1, CROWD):
-            near = ~crowd[step:] & (keys[step:] == keys[:-step]) & (wanted[step:] | wanted[:-step])
-            pairs.append(np.stack([owners[:-step], owners[step:], crowd[step:]])[:, near])
-        pairs = np.unique(np.concatenate(pairs, axis=1), axis=1)
-        pairs = pairs[:, pairs[0] != pairs[1]]
-        return pa.table({"a": pairs[0], "b": pairs[1], "crowded": pairs[2].astype(bool)})
+            near = ~crowd[step:] & (subset[step:] == subset[:-step]) & (wanted[step:] | wanted[:-step]) & (labels[step:] != labels[:-step])
+            left.append(np.flatnonzero(near))
+            right.append(left[-1] + step)
+        i, j = np.concatenate(left), np.concatenate(right)
+        pairs = np.unique(np.stack([owners[i], owners[j], labels[i], labels[j], crowd[i]]), axis=1)
+        return dict(zip(("a", "b", "label_a", "label_b"), pairs)) | {"crowded": pairs[4].astype(bool)}
 
-    packed = sets.mapInArrow(pack, "bucket long, entries binary, owners binary")
-    return packed.groupBy("bucket").applyInArrow(match, "a long, b long, crowded boolean").groupBy("a", "b").agg(F.max("crowded").alias("crowded"))
+    found = _matched(sets, percent, match, "a long, b long, label_a long, label_b long, crowded boolean")
+    return found.groupBy("a", "b", "label_a", "label_b").agg(F.max("crowded").alias("crowded"))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose exact Jaccard similarity reaches the threshold."""
+    columns = pairs.columns
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("owner").alias(side), F.col("total").alias(f"n_{side}"), F.col("shared").alias(f"s_{side}")), side)
     both = F.size(F.array_intersect("s_a", "s_b"))
-    return pairs.withColumn("both", both).where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
+    return pairs.withColumn("both", both).where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select(*columns)
+
+
+def _renamed(frame: DataFrame, column: str, classes: DataFrame) -> DataFrame:
+    """``frame`` with each value of ``column`` that is a node of ``classes`` replaced by its component."""
+    names = classes.select(F.col("node").alias(column), F.col("component").alias("renamed"))
+    return frame.join(names, column, "left").withColumn(column, F.coalesce("renamed", column)).drop("renamed")
 
 
 def links_in_crowds(sets: DataFrame, percent: int) -> DataFrame:
@@ -224,26 +273,23 @@ def _shared_sets(docs: DataFrame, rows: DataFrame, width: int, percent: int) ->
 
 
 def linked_sets(docs: DataFrame, rows: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """Classes of similar texts: each linked ``set_key`` with the smallest key in its component.
+    """Classes of similar texts: each ``set_key`` that may be linked with the key of its ``component``.
 
     ``rows`` is what ``shingle_sets`` gives for ``docs``.
     """
     sets = stored(_shared_sets(docs, rows, width, percent), "sets")
-    found = stored(_candidates(sets, percent), "candidates")
-    links = stored(_verified(found, sets, percent), "verified")
-    crowded = found.where("crowded").select("a", "b")
-    if crowded.isEmpty():
-        return components(links)
-    crowds = components(crowded).select(F.col("node").alias("owner"), F.col("component").alias("crowd"))
-    labels = components(links)
-    labelled = sets.join(crowds, "owner").join(labels.select(F.col("node").alias("owner"), F.col("component").alias("label")), "owner", "left")
-    labelled = stored(labelled.withColumn("label", F.coalesce("label", "owner")), "crowds")
-    across = stored(links_in_crowds(labelled, percent), "crowd-links")
-    if across.isEmpty():
-        return labels
-    merged = components(across)
-    joined = labels.join(merged.select(F.col("node").alias("component"), F.col("component").alias("merged")), "component", "left")
-    return joined.select("node", F.coalesce("merged", "component").alias("component")).union(merged.join(labels, "node", "left_anti"))
+    copies = components(_verified(_first_candidates(sets, percent), sets, percent))
+    labels = stored(_renamed(sets.select("owner", F.col("owner").alias("label")), "label", copies), "labels")
+    found = stored(_candidates(sets.join(labels, "owner"), percent), "candidates")
+    merged = components(_verified(found, sets, percent).select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+    labels = _renamed(labels, "label", merged)
+    crowded = _renamed(_renamed(found.where("crowded").select(F.col("label_a").alias("a"), F.col("label_b").alias("b")), "a", merged), "b", merged)
+    crowds = components(crowded)
+    if not crowds.isEmpty():
+        crowds = labels.join(crowds.select(F.col("node").alias("label"), F.col("component").alias("crowd")), "label")
+        across = links_in_crowds(stored(sets.join(crowds, "owner"), "crowds"), percent)
+        labels = _renamed(labels, "label", components(across))
+    return labels.select(F.col("owner").alias("set_key"), F.col("label").alias("component"))
 
 
 def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -256,7 +302,7 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     row without id takes no part in the choice of the smallest one.
     """
     rows = stored(shingle_sets(docs, width), "shingles")
-    classes = linked_sets(docs, rows, width, percent).select(F.col("node").alias("set_key"), "component")
+    classes = linked_sets(docs, rows, width, percent)
     joined = rows.where("set_key != 0").join(classes, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     joined = stored(joined.select("doc_id", "n_shingles", "component"), "classes")
     least = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -65,6 +65,22 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert got == {i: (len(sets[i]), found[i]) for i in sets}
 
 
+def test_near_copies_around_the_threshold_equal_brute_force(spark):
+    """Groups whose members are partly too far apart: some links only join groups that are otherwise complete."""
+    rng, texts = random.Random(8), {}
+    for group in range(3):
+        base = prose(500 + group, 120)
+        for i in range(45):
+            texts[100 * group + i] = changed(base, [20 * k + rng.randrange(4) for k in rng.sample(range(6), rng.choice([1, 2, 2, 3]))])
+    sets = {i: {tuple(t.split(" ")[k : k + 5]) for k in range(116)} for i, t in texts.items()}
+    near = {i: [j for j, b in sets.items() if 100 * len(a & b) >= 75 * len(a | b)] for i, a in sets.items()}
+    found = {i: i for i in sets}
+    for _ in range(len(sets)):
+        found = {i: min(found[j] for j in near[i]) for i in sets}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard_join.similar_documents(docs).collect()} == found
+
+
 def test_components_of_paths_stars_and_loops(spark):
     path = random.Random(5).sample(range(100), 60)
     edges = [*zip(path, path[1:]), *((200, i) for i in range(201, 230)), (300, 300), (401, 400), (401, 400)]
