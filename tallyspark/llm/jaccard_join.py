@@ -176,8 +176,8 @@ def _first_candidates(sets: DataFrame, percent: int) -> DataFrame:
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) of sets with different labels (``label_a``, ``label_b``) that share a looked-up subset.
 
-    Of a subset with more than ``CROWD`` sets only pairs of its first set with the
-    first one of each other label are given; these are marked ``crowded``.
+    Subsets with more than ``CROWD`` sets give one pair for each two labels that their
+    first set and another one have; these are marked ``crowded``.
     """
 
     def match(first: np.ndarray, wanted: np.ndarray, owners: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
@@ -188,6 +188,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
         subset, head = np.repeat(np.arange(len(size)), size), np.repeat(np.cumsum(size) - size, size)
         crowd = np.repeat(size > CROWD, size)
         new = np.flatnonzero(crowd[1:] & (labels[1:] != labels[:-1]) & (subset[1:] == subset[:-1])) + 1
+        new = new[np.unique(np.stack([labels[head[new]], labels[new]]), axis=1, return_index=True)[1]]
         left, right = [head[new]], [new]
         for step in range(1, CROWD):
             near = ~crowd[step:] & (subset[step:] == subset[:-step]) & (wanted[step:] | wanted[:-step]) & (labels[step:] != labels[:-step])
@@ -198,7 +199,9 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
         return dict(zip(("a", "b", "label_a", "label_b"), pairs)) | {"crowded": pairs[4].astype(bool)}
 
     found = _matched(sets, percent, match, "a long, b long, label_a long, label_b long, crowded boolean")
-    return found.groupBy("a", "b", "label_a", "label_b").agg(F.max("crowded").alias("crowded"))
+    each = F.when(~F.col("crowded"), F.struct("a", "b")).alias("each")
+    one = found.groupBy("label_a", "label_b", "crowded", each).agg(F.min(F.struct("a", "b")).alias("pair"))
+    return one.select("pair.a", "pair.b", "label_a", "label_b", "crowded")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
