@@ -66,8 +66,9 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     places = [r[0] for r in spans.collect()]
     if not groups or not places:
         return queries.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    left = vectors.select("vec_id", "vector", F.floor(F.col("vec_id") / SPAN).alias("span"), F.explode(F.lit(groups)).alias("group"))
-    right = asked.select("vec_id", "vector", "group", F.explode(F.lit(places)).alias("span"))
+    # Keys of one type on both sides: Spark deals equal numbers of different types to different tasks.
+    left = vectors.select("vec_id", "vector", F.floor(F.col("vec_id") / SPAN).alias("span"), F.explode(F.lit(groups).cast("array<long>")).alias("group"))
+    right = asked.select("vec_id", "vector", "group", F.explode(F.lit(places).cast("array<long>")).alias("span"))
 
     def search(candidates: pa.Table, wanted: pa.Table) -> pa.Table:
         found = []

@@ -276,6 +276,20 @@ def test_vector_search_equals_brute_force(spark):
     assert got == want
 
 
+def test_vector_search_meets_every_group_in_many_tasks(spark):
+    """Ids in many ranges, and no task that happens to hold all groups."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    ids, before = range(0, 40_000, 400), spark.conf.get(setting)
+    vectors = spark.createDataFrame([(i, [float(i % 7 - 3), float(i % 11)]) for i in ids], "vec_id long, vector array<double>")
+    spark.conf.set(setting, "false")
+    try:
+        got = sorted((r.query_id, r.rank, r.vec_id, r.score) for r in vector_search.top_k(vectors.where("vec_id % 10000 = 0"), vectors, 5).collect())
+    finally:
+        spark.conf.set(setting, before)
+    score = {(q, i): (q % 7 - 3) * (i % 7 - 3) + (q % 11) * (i % 11) for q in ids for i in ids}
+    assert got == [(q, k + 1, i, -s) for q in range(0, 40_000, 10_000) for k, (s, i) in enumerate(sorted((-score[q, i], i) for i in ids if i != q)[:5])]
+
+
 @pytest.mark.parametrize(("scores", "label"), [(quality.quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")])
 def test_classifiers_rank_held_out_labels(spark, data_root, scores, label):
     folder = f"{data_root}/sf0.1"
