@@ -34,7 +34,7 @@ PACKED = "bucket int, slice long, kind int, entries binary, counts binary, owner
 HashesOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def shared_hashes(source: DataFrame, hashes_of: HashesOf, size_column: str, min_share: float = 0.0, slice_bytes: int = 16 << 20) -> DataFrame:
+def shared_hashes(source: DataFrame, hashes_of: HashesOf, size_column: str, min_share: float = 0.0, slice_bytes: int = 8 << 20) -> DataFrame:
     """Per owner: ``total`` hashes, those ``shared`` with another row, and how many rows hold each (``spread``).
 
     ``hashes_of`` maps a batch to (owner per row as int64, row index per hash,
@@ -53,17 +53,17 @@ def shared_hashes(source: DataFrame, hashes_of: HashesOf, size_column: str, min_
             name = (task << 24) + number
             owners, entries = _entries(batch, size_column, hashes_of)
             totals = np.bincount((entries & MANY).astype(np.int64), minlength=len(owners)).astype(np.uint32)
-            keys = entries >> LOW
-            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-            held = np.diff(np.append(first, len(keys)))
+            first = _first_of_each(entries >> LOW)
+            held = np.diff(np.append(first, len(entries))).astype(np.uint32)
             local = entries[np.repeat(held > 1, held)]
             sent = entries[first]
             sent[held > 1] |= MANY
+            del entries, first  # a task should not hold them beside the packed blocks
             edges = np.concatenate([[0], np.searchsorted(sent, cuts), [len(sent)]])
             out = [(name % buckets, name, OWN, local.tobytes(), b"", owners.astype(np.int64).tobytes(), totals.tobytes())]
             for b in np.flatnonzero(np.diff(edges)):
                 part = slice(edges[b], edges[b + 1])
-                out.append((int(b), name, FOUND, sent[part].tobytes(), held[part][held[part] > 1].astype(np.uint32).tobytes(), b"", b""))
+                out.append((int(b), name, FOUND, sent[part].tobytes(), held[part][held[part] > 1].tobytes(), b"", b""))
             yield _batch(out)
 
     def match(table: pa.Table) -> pa.Table:
@@ -129,10 +129,16 @@ def _entries(batch: pa.RecordBatch, size_column: str, hashes_of: HashesOf) -> tu
         parts.append((hashes >> LOW << LOW) | (rows + start).astype(np.uint64))
         start += piece.num_rows
     entries = np.concatenate(parts)
+    parts.clear()
     entries.sort()
-    if len(entries):
-        entries = entries[np.concatenate([[True], entries[1:] != entries[:-1]])]
-    return np.concatenate(owners), entries
+    return np.concatenate(owners), entries[_first_of_each(entries)]
+
+
+def _first_of_each(ranked: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array begins."""
+    new = np.ones(len(ranked), bool)
+    np.not_equal(ranked[1:], ranked[:-1], out=new[1:])
+    return np.flatnonzero(new)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:

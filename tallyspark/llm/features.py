@@ -76,7 +76,7 @@ def labelled_indicators(docs: DataFrame, labels: DataFrame, label: str, dims: in
 
 def class_counts(labels: np.ndarray, offsets: np.ndarray, features: np.ndarray, dims: int) -> tuple[np.ndarray, np.ndarray]:
     """How many rows of each class hold each feature, and how many rows each class has."""
-    per_feature = np.repeat(labels, np.diff(offsets))
+    per_feature = np.repeat(labels.astype(np.int8), np.diff(offsets))
     held = [np.bincount(features[per_feature == label], minlength=dims) for label in (0, 1)]
     return np.stack(held, axis=1).astype(float), np.bincount(labels, minlength=2).astype(float)
 

@@ -99,14 +99,16 @@ def telling_terms(labels: np.ndarray, offsets: np.ndarray, features: np.ndarray,
     if rows.min() < 2:
         return kept
     often = np.argsort(-held.sum(axis=1), kind="stable")[:common]
-    column = np.full(DIMS, -1)
+    column = np.full(DIMS, -1, np.int32)
     column[often] = np.arange(len(often))
-    row, at = np.repeat(np.arange(len(labels)), np.diff(offsets)), column[features]
+    at = column[features]
+    row, at = np.repeat(np.arange(len(labels), dtype=np.int32), np.diff(offsets))[at >= 0], at[at >= 0]
     joint, noise = 0.0, 1e-12
     for label in (0, 1):
-        present = np.zeros((len(labels), len(often)), np.float32)
-        present[row[at >= 0], at[at >= 0]] = 1
-        present = present[labels == label]
+        own = labels == label
+        chosen, place = own[row], np.cumsum(own) - 1
+        present = np.zeros((own.sum(), len(often)), np.float32)
+        present[place[row[chosen]], at[chosen]] = 1
         present -= present.mean(axis=0)
         joint = present.T @ present / len(present) - joint
         noise = noise + np.outer(present.var(axis=0), present.var(axis=0)) / len(present)
