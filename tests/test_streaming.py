@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.jsonschema import READING_SCHEMA
 from tallyspark.plans import etl_jobs
 from tallyspark.plans.pipeline import run_pipeline, sql_step
+from tallyspark.session import STATE_PROVIDER, state_on_disk
 from tallyspark.sinks import publish_snapshot, replace_by_key, write_jdbc, writers
 from tallyspark.sources.files import stream_files
 from tallyspark.sources.jdbc import read_jdbc
@@ -98,6 +99,25 @@ def test_archive_and_dedup_streams_restart(spark, tmp):
     assert spark.read.parquet(f"{tmp}/dd").count() == 4
 
 
+def test_seen_keys_are_held_on_disk(spark, tmp):
+    own = spark.newSession()
+    _write(f"{tmp}/in", "f1.json", FILES[0] + FILES[0])
+    settings = own.conf.get(STATE_PROVIDER)
+    q = jobs.dedup_stream(own, f"{tmp}/in", READING_SCHEMA, f"{tmp}/out", f"{tmp}/ck", trigger=ONCE)
+    _run(q)
+    state = q.recentProgress[0].stateOperators[0]
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert own.read.parquet(f"{tmp}/out").count() == 2
+    assert own.conf.get(STATE_PROVIDER) == settings
+
+
+def test_a_state_store_named_by_the_session_is_kept(spark):
+    own = spark.newSession()
+    own.conf.set(STATE_PROVIDER, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    with state_on_disk(own):
+        assert own.conf.get(STATE_PROVIDER).endswith("HDFSBackedStateStoreProvider")
+
+
 def test_broker_stream_to_table_drops_redeliveries(spark, tmp):
     # Made-up broker records: one good reading, its redelivery and a truncated value.
     good = b'{"Creation_Time":1741521600000001999,"Device":"d","Index":1,"gt":"sit","x":1}'
